@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import inputs, loads, quality, reports, routines
+from salesmart.plans import inputs, loads, marts, quality, reports, routines, tables
 from salesmart.sources import read_source
 
 
@@ -280,3 +280,87 @@ def reconcile_order_subtotals(spark: SparkSession, source_dir: str) -> DataFrame
     r = _reader(spark, source_dir)
     return quality.reconcile_order_subtotals(inputs.current_orders(r("order_headers")),
                                              inputs.distinct_lines(r("order_lines")))
+
+
+# ---- stored tables ---------------------------------------------------------
+
+def _store(spark: SparkSession, job: str):
+    from salesmart.operators.snapshots import SnapshotStore
+    from salesmart.session import new_work_dir
+    return SnapshotStore(spark, new_work_dir(spark, job))
+
+
+def current_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the whole order feed into a stored current-orders table; returns it."""
+    store = _store(spark, "current_order_headers")
+    tables.merge_current_orders(store, read_source(spark, source_dir, "order_headers"))
+    return store.read("current_orders")
+
+
+def apply_title_patches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all title patches to the loaded titles; returns the published snapshot."""
+    store = _store(spark, "apply_title_patches")
+    tables.apply_title_patches(store, load_titles(spark, source_dir),
+                               read_source(spark, source_dir, "title_patches"))
+    return store.read("titles")
+
+
+def append_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _store(spark, "append_order_lines")
+    return tables.append_order_lines(store, distinct_order_lines(spark, source_dir))
+
+
+def write_product_search_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the loaded products, then a copy sorted by code and name beside them."""
+    store = _store(spark, "write_product_search_layout")
+    products = load_products_category(spark, source_dir)
+    store.write({"products": products}, store.next_version())
+    return tables.write_sorted_copy(store.read("products"),
+                                    f"{store.root}/products_by_code",
+                                    ["product_number", "name"])
+
+
+def write_title_search_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the loaded titles, then a copy sorted by title text beside them."""
+    store = _store(spark, "write_title_search_layout")
+    titles = load_titles(spark, source_dir)
+    store.write({"titles": titles}, store.next_version())
+    return tables.write_sorted_copy(store.read("titles"), f"{store.root}/titles_by_title",
+                                    ["title"])
+
+
+def write_order_lines_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = _store(spark, "write_order_lines_by_month")
+    return tables.write_order_lines_by_month(load_order_lines(spark, source_dir),
+                                             current_orders(spark, source_dir),
+                                             f"{store.root}/order_lines_by_month")
+
+
+# ---- marts -----------------------------------------------------------------
+
+def build_territory_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    current = inputs.current_orders(r("order_headers"))
+    rules = marts.territory_rules(
+        loads.load_products_category(r("products"), r("product_classes")),
+        loads.load_orders_territory(current, r("people")),
+        loads.load_order_lines(inputs.distinct_lines(r("order_lines"))))
+    return marts.build_mart(_store(spark, "build_territory_mart"), rules)
+
+
+def build_seller_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    current = inputs.current_orders(r("order_headers"))
+    rules = marts.seller_rules(
+        loads.load_salespeople(r("people")),
+        loads.load_products_subcategory(r("products"), r("product_classes")),
+        loads.load_orders_shipping(current, r("people")),
+        loads.load_order_lines_offer(inputs.distinct_lines(r("order_lines")), r("offers")))
+    return marts.build_mart(_store(spark, "build_seller_mart"), rules)
+
+
+def build_books_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    rules = marts.books_rules(loads.load_employees(r("people")), loads.load_titles(r("titles")),
+                              loads.load_stores(r("stores")), loads.load_store_sales(r("book_sales")))
+    return marts.build_mart(_store(spark, "build_books_mart"), rules)

@@ -83,6 +83,30 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.table_path(table, version))
 
+    def committed_notes(self) -> list[str]:
+        """Notes of all committed versions (small: one per commit)."""
+        commits = self.commits()
+        if commits is None:
+            return []
+        return [r["note"] for r in commits.select("note").collect() if r["note"] is not None]
+
+    def append(self, table: str, df: DataFrame, version: int, note: str | None = None) -> None:
+        """Add ``df`` as the rows of ``version`` of an append-only table and commit it.
+
+        Earlier versions are not rewritten; reading the table unions every
+        committed version.
+        """
+        self.write({table: df}, version, note=note)
+
+    def read_appended(self, table: str) -> DataFrame | None:
+        """All committed versions of an append-only table, without the version column."""
+        commits = self.commits()
+        if commits is None:
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/{table}")
+        committed = commits.select("version")
+        return rows.join(committed, "version", "left_semi").drop("version")
+
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
