@@ -364,3 +364,62 @@ def build_books_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = marts.books_rules(loads.load_employees(r("people")), loads.load_titles(r("titles")),
                               loads.load_stores(r("stores")), loads.load_store_sales(r("book_sales")))
     return marts.build_mart(_store(spark, "build_books_mart"), rules)
+
+
+# ---- streams ---------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, job: str):
+    from salesmart.operators.snapshots import SnapshotStore
+    from salesmart.session import new_work_dir
+    root = new_work_dir(spark, job)
+    return SnapshotStore(spark, f"{root}/store"), f"{root}/checkpoint", root
+
+
+def _feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    from salesmart.streaming.feeds import feed_glob, read_feed
+    return read_feed(spark, feed_glob(source_dir, table), table)
+
+
+def stream_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    store, checkpoint, _ = _stream_dirs(spark, "stream_current_orders")
+    return streams.stream_current_orders(_feed(spark, source_dir, "order_headers"), store,
+                                         checkpoint)
+
+
+def stream_distinct_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    _, checkpoint, root = _stream_dirs(spark, "stream_distinct_order_lines")
+    return streams.stream_distinct_order_lines(_feed(spark, source_dir, "order_lines"),
+                                               f"{root}/order_lines", checkpoint)
+
+
+def stream_store_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    store, checkpoint, _ = _stream_dirs(spark, "stream_store_sales_totals")
+    return streams.stream_store_sales_totals(_feed(spark, source_dir, "book_sales"), store,
+                                             checkpoint)
+
+
+def stream_title_patches(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    store, checkpoint, _ = _stream_dirs(spark, "stream_title_patches")
+    return streams.stream_title_patches(_feed(spark, source_dir, "title_patches"),
+                                        load_titles(spark, source_dir), store, checkpoint)
+
+
+def stream_daily_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    store, checkpoint, _ = _stream_dirs(spark, "stream_daily_order_value")
+    return streams.stream_daily_order_value(_feed(spark, source_dir, "order_headers"),
+                                            _feed(spark, source_dir, "order_lines"), store,
+                                            checkpoint)
+
+
+def stream_quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    store, checkpoint, _ = _stream_dirs(spark, "stream_quarantine_order_lines")
+    r = _reader(spark, source_dir)
+    return streams.stream_quarantine_order_lines(_feed(spark, source_dir, "order_headers"),
+                                                 _feed(spark, source_dir, "order_lines"),
+                                                 r("products"), r("offers"), store, checkpoint)

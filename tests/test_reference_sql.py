@@ -9,7 +9,7 @@ from tests.conftest import duck_views
 
 
 @pytest.mark.parametrize("name", reference_names())
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 def test_matches_reference(spark, name, scale):
     import os
     source_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
