@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import inputs, loads, marts, quality, reports, routines, tables
+from salesmart.plans import analytics, inputs, loads, marts, quality, reports, routines, tables
 from salesmart.sources import read_source
 
 
@@ -423,3 +423,42 @@ def stream_quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataF
     return streams.stream_quarantine_order_lines(_feed(spark, source_dir, "order_headers"),
                                                  _feed(spark, source_dir, "order_lines"),
                                                  r("products"), r("offers"), store, checkpoint)
+
+
+# ---- analytics -------------------------------------------------------------
+
+def approx_distinct_customers_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_distinct_customers_by_territory(current_orders(spark, source_dir))
+
+
+def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_percentiles(current_orders(spark, source_dir))
+
+
+def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products_by_units(distinct_order_lines(spark, source_dir))
+
+
+def author_collaboration_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.author_collaboration_groups(read_source(spark, source_dir, "titles"))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    rfm = analytics.customer_rfm(current_orders(spark, source_dir),
+                                 distinct_order_lines(spark, source_dir),
+                                 read_source(spark, source_dir, "people"))
+    return analytics.customer_segments(rfm)
+
+
+def forecast_monthly_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    history = analytics.monthly_category_units(current_orders(spark, source_dir),
+                                               distinct_order_lines(spark, source_dir),
+                                               r("products"), r("product_classes"))
+    return analytics.forecast_monthly_units(history)
+
+
+def predict_ship_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    examples = analytics.ship_day_examples(current_orders(spark, source_dir),
+                                           distinct_order_lines(spark, source_dir))
+    return analytics.predict_ship_days(examples)
