@@ -1,15 +1,18 @@
 """Collapsing change feeds and re-sent rows.
 
-Both operators are aggregations, so Spark combines rows map-side before the
-shuffle: a key that holds a third of all rows still sends one partial row per
-map task, not its whole group.
+``latest_per_key`` ranks rows per key with ``row_number() ... = 1``. Spark
+plans this as a per-key limit applied map-side before the shuffle
+(``WindowGroupLimit``), so a key holding a third of all rows sends at most one
+row per map task; and because the window names only the key and the version
+column, Catalyst still prunes every column a plan does not use down to the
+Parquet scan. ``one_per_key`` is an aggregation and combines map-side too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,10 +22,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
     Rows sent twice unchanged collapse; the result does not depend on the
     order in which rows arrive.
     """
-    cols = df.columns
-    return (df.groupBy(*keys)
-            .agg(F.max_by(F.struct(*cols), F.col(version_col)).alias("_latest"))
-            .select("_latest.*"))
+    ranked = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
+    return (df.withColumn("_rank", F.row_number().over(ranked))
+            .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -23,6 +23,7 @@ from salesmart.functions.money import line_value
 from salesmart.functions.text import full_name
 from salesmart.operators.graph import connected_components
 from salesmart.plans.reports import authorships
+from salesmart.session import checkpoint_root
 
 # ---- sketches --------------------------------------------------------------
 
@@ -103,15 +104,19 @@ def customer_rfm(current_orders: DataFrame, distinct_lines: DataFrame, people: D
 def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster customers on log-scaled, standardised recency, frequency and value.
 
+    The features are checkpointed once, since scaling, clustering and
+    assignment each pass over them.
+
     Segments are renumbered 0..k-1 by descending mean value of their members,
     so segment 0 is always the most valuable one.
     """
+    checkpoint_root(rfm.sparkSession)
     logged = rfm.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_log_{c}")
-                               for c in SEGMENT_FEATURES])
+                               for c in SEGMENT_FEATURES]).checkpoint()
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_log_{c}" for c in SEGMENT_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=50),
+        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=20),
     ])
     clustered = pipeline.fit(logged).transform(logged)
     ranks = (clustered.groupBy("_cluster").agg(F.avg("monetary").alias("_mean_value"))
@@ -208,6 +213,8 @@ def predict_ship_days(examples: DataFrame, seed: int = 7) -> DataFrame:
     (the training mean) for every held-out order, so accuracy can be judged
     against the constant baseline.
     """
+    checkpoint_root(examples.sparkSession)
+    examples = examples.checkpoint()
     train = examples.where(~F.col("held_out"))
     test = examples.where(F.col("held_out"))
     encoded = [f"_{c}_vec" for c in SHIP_FEATURES_CATEGORICAL]
