@@ -462,3 +462,10 @@ def predict_ship_days(spark: SparkSession, source_dir: str) -> DataFrame:
     examples = analytics.ship_day_examples(current_orders(spark, source_dir),
                                            distinct_order_lines(spark, source_dir))
     return analytics.predict_ship_days(examples)
+
+
+def refresh_marts_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run one incremental refresh of all marts into a fresh state folder."""
+    from salesmart.plans.refresh import refresh_marts
+    from salesmart.session import new_work_dir
+    return refresh_marts(spark, source_dir, new_work_dir(spark, "refresh_marts_incremental"))
