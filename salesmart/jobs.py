@@ -176,15 +176,24 @@ def report_title_authors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---- routines ------------------------------------------------------------
 
-def _seller_mart(spark: SparkSession, source_dir: str):
+def _seller_mart(spark: SparkSession, source_dir: str, order_id: int | None = None):
+    """Seller-mart orders and (unnumbered) lines, optionally of one order only.
+
+    Copies of a line are identical, so the order filter is applied to the raw
+    lines before re-sent copies are removed and reaches the line scan.
+    """
+    from pyspark.sql import functions as F
     r = _reader(spark, source_dir)
+    raw_lines = r("order_lines")
+    if order_id is not None:
+        raw_lines = raw_lines.where(F.col("order_id") == F.lit(order_id))
     orders = loads.load_orders_shipping(inputs.current_orders(r("order_headers")), r("people"))
-    lines = loads.seller_lines(inputs.distinct_lines(r("order_lines")), r("offers"))
+    lines = loads.seller_lines(inputs.distinct_lines(raw_lines), r("offers"))
     return orders, lines
 
 
 def order_summary(spark: SparkSession, source_dir: str, order_id: int = 50003) -> DataFrame:
-    orders, lines = _seller_mart(spark, source_dir)
+    orders, lines = _seller_mart(spark, source_dir, order_id)
     return routines.order_summary(orders, lines, order_id)
 
 

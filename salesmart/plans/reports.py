@@ -153,12 +153,16 @@ def report_fast_shipments(order_headers: DataFrame, people: DataFrame) -> DataFr
 
 
 def report_territory_share(order_headers: DataFrame) -> DataFrame:
-    """Each territory's share of all current orders, in percent to 2 places."""
+    """Each territory's share of all current orders, in percent to 2 places.
+
+    Orders are counted once per territory (null included); the denominator is
+    the sum of those few counts, so the feed is scanned and shuffled once.
+    """
     orders = current_orders(order_headers.select("order_id", "modified_at", "territory_name"))
-    total = orders.agg(F.count(F.lit(1)).alias("total"))
-    per_territory = (orders.where(F.col("territory_name").isNotNull())
-                     .groupBy("territory_name").agg(F.count(F.lit(1)).alias("n")))
-    return (per_territory.crossJoin(F.broadcast(total))
+    per_territory = orders.groupBy("territory_name").agg(F.count(F.lit(1)).alias("n"))
+    total = per_territory.agg(F.sum("n").alias("total"))
+    return (per_territory.where(F.col("territory_name").isNotNull())
+            .crossJoin(F.broadcast(total))
             .select("territory_name", round_percent("n", "total").alias("percent")))
 
 
