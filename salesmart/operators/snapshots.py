@@ -72,6 +72,10 @@ class SnapshotStore:
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(self.table_path(name, version))
+        self.commit(version, list(tables), note)
+
+    def commit(self, version: int, tables: list[str], note: str | None = None) -> None:
+        """Publish ``version`` of tables already written under it."""
         record = self.spark.createDataFrame([(sorted(tables), note)], _COMMIT_SCHEMA)
         record.write.mode("overwrite").parquet(f"{self._commit_dir()}/version={version}")
 

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,8 +206,11 @@ def ship_day_examples(current_orders: DataFrame, distinct_lines: DataFrame) -> D
         (F.pmod(F.xxhash64("order_id"), F.lit(10)) < 2).alias("held_out")))
 
 
-def predict_ship_days(examples: DataFrame, seed: int = 7) -> DataFrame:
-    """Fit gradient-boosted trees on the training orders and predict the held-out ones.
+def predict_ship_days(examples: DataFrame, reg_param: float = 0.01) -> DataFrame:
+    """Fit a ridge regression on the training orders and predict the held-out ones.
+
+    Carrier and territory are one-hot encoded; the normal-equation solver
+    needs a single distributed pass over the training rows.
 
     Returns order_id, ship_days, predicted_ship_days and baseline_ship_days
     (the training mean) for every held-out order, so accuracy can be judged
@@ -222,9 +225,9 @@ def predict_ship_days(examples: DataFrame, seed: int = 7) -> DataFrame:
         OneHotEncoder(inputCols=SHIP_FEATURES_CATEGORICAL, outputCols=encoded,
                       handleInvalid="keep"),
         VectorAssembler(inputCols=SHIP_FEATURES_NUMERIC + encoded, outputCol="_features"),
-        GBTRegressor(featuresCol="_features", labelCol="ship_days",
-                     predictionCol="predicted_ship_days", maxIter=30, maxDepth=3,
-                     stepSize=0.1, seed=seed),
+        LinearRegression(featuresCol="_features", labelCol="ship_days",
+                         predictionCol="predicted_ship_days", regParam=reg_param,
+                         elasticNetParam=0.0, solver="normal", standardization=True),
     ])
     model = pipeline.fit(train)
     baseline = train.agg(F.avg("ship_days").alias("baseline_ship_days"))

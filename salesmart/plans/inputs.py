@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from salesmart.operators.changefeed import latest_per_key, one_per_key
+from salesmart.operators.changefeed import latest_per_key
 
 
 def current_orders(order_headers: DataFrame) -> DataFrame:
@@ -24,13 +24,19 @@ def current_orders(order_headers: DataFrame) -> DataFrame:
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per line_id, all columns unchanged."""
-    return one_per_key(order_lines, ["line_id"])
+    """One row per line_id, all columns unchanged.
+
+    Rows sharing a line_id are identical, so removing whole-row repeats leaves
+    one row per line_id. Grouping on the whole row keeps every column a hash
+    key, which Spark aggregates in a hash table; keeping the first value of
+    each column per line_id would need a sort-based aggregate instead.
+    """
+    return order_lines.distinct()
 
 
 def distinct_purchase_lines(purchase_lines: DataFrame) -> DataFrame:
-    """One row per (purchase_order_id, line_no)."""
-    return one_per_key(purchase_lines, ["purchase_order_id", "line_no"])
+    """One row per (purchase_order_id, line_no); copies are identical rows."""
+    return purchase_lines.distinct()
 
 
 def distinct_sales(book_sales: DataFrame) -> DataFrame:

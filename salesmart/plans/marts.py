@@ -8,8 +8,9 @@ parent also quarantines its children. Every staged row ends up either
 published or quarantined with the rules it breaks.
 
 All tables of a mart are written under one snapshot version, parents first,
-and published by a single commit record: readers see all of them or none of
-them, and a rerun after a stop rewrites the same version without duplicates.
+each partitioned into published and quarantined rows, and published by a
+single commit record: readers see all of them or none of them, and a rerun
+after a stop rewrites the same version without duplicates.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.text import text_key, trimmed_length
 from salesmart.operators.snapshots import SnapshotStore
@@ -88,31 +90,56 @@ def check_rows(rules: TableRules, published: dict[str, DataFrame]) -> DataFrame:
     return df.select(*rules.staged.columns, reasons.alias("reasons"))
 
 
+PUBLISHED = "published"
+QUARANTINED = "quarantined"
+
+
+def read_mart_table(store: SnapshotStore, table: str, status: str = PUBLISHED,
+                    version: int | None = None) -> DataFrame | None:
+    """Published (or quarantined) rows of a mart table at a committed version."""
+    rows = store.read(table, version)
+    if rows is None:
+        return None
+    rows = rows.where(F.col("status") == status).drop("status")
+    return rows.drop("reason") if status == PUBLISHED else rows
+
+
 def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     """Check, quarantine and publish the tables (given parents first) under one version.
 
-    Returns table_name, rows_written, rows_quarantined, read from the written
-    tables, so the counts are those of the published state.
+    Each table is written once, partitioned by status: ``status=published``
+    holds the rows that pass every rule and ``status=quarantined`` the others
+    with their reasons. Children are checked against the parent rows read back
+    from the written files, which also keeps every plan's lineage short. The
+    commit record then publishes all tables together.
+
+    Returns table_name, rows_written, rows_quarantined, counted from the
+    written files.
     """
+    spark = tables[0].staged.sparkSession
     version = store.next_version()
     published: dict[str, DataFrame] = {}
-    outputs: dict[str, DataFrame] = {}
     for rules in tables:
-        checked = check_rows(rules, published).checkpoint()
-        good = checked.where(F.size("reasons") == 0).drop("reasons")
-        bad = checked.where(F.size("reasons") > 0)
-        outputs[rules.name] = good
-        outputs[f"{rules.name}_quarantine"] = bad.withColumn("reason", F.array_join("reasons", "; "))
-        published[rules.name] = good
-    store.write(outputs, version, note="build")
+        checked = check_rows(rules, published)
+        staged = checked.select(
+            *rules.staged.columns,
+            F.when(F.size("reasons") > 0, F.array_join("reasons", "; ")).alias("reason"),
+            F.when(F.size("reasons") == 0, F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED))
+            .alias("status"))
+        path = store.table_path(rules.name, version)
+        staged.write.mode("overwrite").partitionBy("status").parquet(path)
+        written = spark.read.schema(staged.schema).parquet(path)
+        published[rules.name] = written.where(F.col("status") == PUBLISHED) \
+            .drop("status", "reason")
+    store.commit(version, [t.name for t in tables], note="build")
     counts = []
     for rules in tables:
-        written = store.read(rules.name, version).agg(F.count(F.lit(1)).alias("rows_written"))
-        held = store.read(f"{rules.name}_quarantine", version).agg(
-            F.count(F.lit(1)).alias("rows_quarantined"))
-        counts.append(written.crossJoin(held).select(
-            F.lit(rules.name).alias("table_name"), F.col("rows_written").cast("bigint"),
-            F.col("rows_quarantined").cast("bigint")))
+        written = spark.read.schema(T.StructType([T.StructField("status", T.StringType())])) \
+            .parquet(store.table_path(rules.name, version))
+        counts.append(written.agg(
+            F.lit(rules.name).alias("table_name"),
+            F.count_if(F.col("status") == PUBLISHED).cast("bigint").alias("rows_written"),
+            F.count_if(F.col("status") == QUARANTINED).cast("bigint").alias("rows_quarantined")))
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 

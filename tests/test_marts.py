@@ -39,7 +39,8 @@ def test_books_rules_quarantine_keys_widths_and_orphans(spark, scratch_dir):
     got = counts(marts.build_mart(store, marts.books_rules(employees, titles, stores, sales)))
     assert got == {"employees": (1, 4), "titles": (1, 1), "stores": (2, 0),
                    "store_sales": (1, 4)}
-    reasons = {r.ord_num: r.reason for r in store.read("store_sales_quarantine").collect()}
+    quarantined = marts.read_mart_table(store, "store_sales", marts.QUARANTINED)
+    reasons = {r.ord_num: r.reason for r in quarantined.collect()}
     assert reasons["o2"] == "unknown titles" and reasons["o3"] == "unknown stores"
     assert "repeated key" in reasons["o4"]
 
