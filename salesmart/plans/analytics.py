@@ -51,12 +51,11 @@ def approx_top_products_by_units(distinct_lines: DataFrame, share: float = 0.01)
     Units per product are summed with map-side partial aggregation, which is
     both exact and cheaper than a sketch here: the shuffle carries one partial
     row per product and task, however skewed the products are. The grand total
-    is a one-row aggregate joined back by broadcast.
+    is a scalar subquery over those per-product sums.
     """
     per_product = distinct_lines.groupBy("product_id").agg(F.sum("order_qty").alias("units"))
-    total = per_product.agg(F.sum("units").alias("total"))
-    return (per_product.crossJoin(F.broadcast(total))
-            .where(F.col("units") >= F.lit(share) * F.col("total"))
+    total = per_product.agg(F.sum("units")).scalar()
+    return (per_product.where(F.col("units") >= F.lit(share) * total)
             .select("product_id", F.col("units").cast("double").alias("approx_units")))
 
 
@@ -86,18 +85,17 @@ def customer_rfm(current_orders: DataFrame, distinct_lines: DataFrame, people: D
     orders = current_orders.where(F.col("customer_id").isNotNull()) \
         .select("order_id", "customer_id", "order_date").join(value, "order_id", "left")
     if as_of is None:
-        reference = orders.agg((F.max(F.to_date("order_date")) + F.lit(1)).alias("as_of"))
+        reference = orders.agg(F.max(F.to_date("order_date")) + F.lit(1)).scalar()
     else:
-        reference = orders.sparkSession.range(1).select(
-            F.lit(as_of).cast("date").alias("as_of"))
+        reference = F.lit(as_of).cast("date")
     per_customer = orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("monetary"))
     buyers = people.select(F.col("person_id").alias("customer_id"),
                            full_name("first_name", "last_name").alias("customer_name"))
-    return (per_customer.join(buyers, "customer_id").crossJoin(F.broadcast(reference))
+    return (per_customer.join(buyers, "customer_id")
             .select("customer_id", "customer_name",
-                    days_crossed("last_order", "as_of").cast("double").alias("recency_days"),
+                    days_crossed("last_order", reference).cast("double").alias("recency_days"),
                     F.col("frequency").cast("double").alias("frequency"), "monetary"))
 
 
@@ -141,10 +139,10 @@ def monthly_category_units(current_orders: DataFrame, distinct_lines: DataFrame,
                    .groupBy("product_id", "month").agg(F.sum("order_qty").alias("units")))
     sold = (per_product.join(categories, "product_id")
             .groupBy("category_name", "month").agg(F.sum("units").alias("units")))
-    span = sold.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month")))
-                           .alias("month"))
-    grid = sold.select("category_name").distinct().crossJoin(F.broadcast(calendar))
+    first, last = sold.agg(F.min("month")).scalar(), sold.agg(F.max("month")).scalar()
+    grid = sold.select("category_name").distinct().select(
+        "category_name", F.explode(F.sequence(first, last, F.expr("interval 1 month")))
+        .alias("month"))
     return (grid.join(sold, ["category_name", "month"], "left")
             .select("category_name", "month",
                     F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units")))
@@ -158,9 +156,9 @@ def forecast_monthly_units(history: DataFrame, horizon: int = 3,
     The fit uses the built-in regression aggregates, one group per category.
     Forecasts below zero are clipped to zero.
     """
-    last = history.agg(F.max("month").alias("last_month"))
-    t = F.months_between("month", "last_month").cast("int")
-    recent = (history.crossJoin(F.broadcast(last)).withColumn("t", t)
+    last = history.agg(F.max("month")).scalar()
+    recent = (history.withColumn("last_month", last)
+              .withColumn("t", F.months_between("month", "last_month").cast("int"))
               .where(F.col("t") > -window_months))
     fits = recent.groupBy("category_name").agg(
         F.regr_slope(F.col("units").cast("double"), F.col("t").cast("double")).alias("slope"),
@@ -230,9 +228,9 @@ def predict_ship_days(examples: DataFrame, reg_param: float = 0.01) -> DataFrame
                          elasticNetParam=0.0, solver="normal", standardization=True),
     ])
     model = pipeline.fit(train)
-    baseline = train.agg(F.avg("ship_days").alias("baseline_ship_days"))
-    return (model.transform(test).crossJoin(F.broadcast(baseline))
-            .select("order_id", "ship_days", "predicted_ship_days", "baseline_ship_days"))
+    baseline = train.agg(F.avg("ship_days")).scalar()
+    return model.transform(test).select("order_id", "ship_days", "predicted_ship_days",
+                                        baseline.alias("baseline_ship_days"))
 
 
 def prediction_error(predictions: DataFrame, column: str = "predicted_ship_days") -> float:

@@ -145,8 +145,8 @@ def report_fast_shipments(order_headers: DataFrame, people: DataFrame) -> DataFr
     orders = current_orders(order_headers).withColumn(
         "ship_days", days_crossed("order_date", "ship_date"))
     mean = orders.agg(F.expr(
-        "if(count(ship_days) = 0, null, sum(ship_days) div count(ship_days))").alias("mean_days"))
-    fast = orders.crossJoin(F.broadcast(mean)).where(F.col("ship_days") < F.col("mean_days"))
+        "if(count(ship_days) = 0, null, sum(ship_days) div count(ship_days))")).scalar()
+    fast = orders.where(F.col("ship_days") < mean)
     buyers = people.select(F.col("person_id").alias("customer_id"),
                            full_name("first_name", "last_name").alias("customer_name"))
     return fast.join(buyers, "customer_id").select("order_id", "customer_name", "total_due")
@@ -160,10 +160,9 @@ def report_territory_share(order_headers: DataFrame) -> DataFrame:
     """
     orders = current_orders(order_headers.select("order_id", "modified_at", "territory_name"))
     per_territory = orders.groupBy("territory_name").agg(F.count(F.lit(1)).alias("n"))
-    total = per_territory.agg(F.sum("n").alias("total"))
+    total = per_territory.agg(F.sum("n")).scalar()
     return (per_territory.where(F.col("territory_name").isNotNull())
-            .crossJoin(F.broadcast(total))
-            .select("territory_name", round_percent("n", "total").alias("percent")))
+            .select("territory_name", round_percent("n", total).alias("percent")))
 
 
 def report_category_sales(order_lines: DataFrame, products: DataFrame,
@@ -256,23 +255,27 @@ def report_large_discounts(order_lines: DataFrame, order_headers: DataFrame,
 
 def report_carrier_leaders(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
     """The carrier with most current orders beside the one with most units, and whether
-    they are the same company. Ties go to the smaller carrier id."""
+    they are the same company. Ties go to the smaller carrier id.
+
+    Orders and units are counted per carrier (a handful of rows), and both
+    leaders are picked from that small table in one aggregation.
+    """
     orders = current_orders(order_headers).select("order_id", "ship_method_id", "ship_method")
-    by_orders = (orders.groupBy("ship_method_id")
-                 .agg(F.count(F.lit(1)).alias("orders"), F.min("ship_method").alias("name"))
-                 .orderBy(F.desc("orders"), F.asc("ship_method_id")).limit(1))
     units_per_order = distinct_lines(order_lines).groupBy("order_id").agg(
         F.sum("order_qty").alias("units"))
-    by_units = (units_per_order.join(orders, "order_id")
-                .groupBy("ship_method_id")
-                .agg(F.sum("units").cast("bigint").alias("units"),
-                     F.min("ship_method").alias("name"))
-                .orderBy(F.desc("units"), F.asc("ship_method_id")).limit(1))
-    a, b = by_orders.alias("a"), by_units.alias("b")
-    return a.crossJoin(b).select(
-        F.col("a.name").alias("orders_carrier"), F.col("a.orders").cast("bigint").alias("orders"),
-        F.col("b.name").alias("units_carrier"), F.col("b.units").alias("units"),
-        F.when(F.col("a.ship_method_id") == F.col("b.ship_method_id"), F.lit(SAME_CARRIER))
+    per_carrier = (orders.join(units_per_order, "order_id", "left")
+                   .groupBy("ship_method_id")
+                   .agg(F.min("ship_method").alias("name"), F.count(F.lit(1)).alias("orders"),
+                        F.sum("units").alias("units")))
+    carrier = F.struct("ship_method_id", "name", "orders", "units")
+    leaders = per_carrier.agg(
+        F.max_by(carrier, F.struct(F.col("orders"), -F.col("ship_method_id"))).alias("o"),
+        F.max_by(carrier, F.when(F.col("units").isNotNull(),
+                                 F.struct(F.col("units"), -F.col("ship_method_id")))).alias("u"))
+    return leaders.where(F.col("u").isNotNull()).select(
+        F.col("o.name").alias("orders_carrier"), F.col("o.orders").cast("bigint").alias("orders"),
+        F.col("u.name").alias("units_carrier"), F.col("u.units").cast("bigint").alias("units"),
+        F.when(F.col("o.ship_method_id") == F.col("u.ship_method_id"), F.lit(SAME_CARRIER))
         .otherwise(F.lit(DIFFERENT_CARRIERS)).alias("verdict"))
 
 
