@@ -301,9 +301,10 @@ def _store(spark: SparkSession, job: str):
 
 def current_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the whole order feed into a stored current-orders table; returns it."""
-    store = _store(spark, "current_order_headers")
-    tables.merge_current_orders(store, read_source(spark, source_dir, "order_headers"))
-    return store.read("current_orders")
+    from salesmart.session import new_work_dir
+    table = tables.current_orders_table(spark, new_work_dir(spark, "current_order_headers"))
+    tables.merge_current_orders(table, read_source(spark, source_dir, "order_headers"))
+    return table.read()
 
 
 def apply_title_patches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,8 +392,9 @@ def _feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 def stream_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     from salesmart.streaming import jobs as streams
-    store, checkpoint, _ = _stream_dirs(spark, "stream_current_orders")
-    return streams.stream_current_orders(_feed(spark, source_dir, "order_headers"), store,
+    _, checkpoint, root = _stream_dirs(spark, "stream_current_orders")
+    table = tables.current_orders_table(spark, f"{root}/current_orders")
+    return streams.stream_current_orders(_feed(spark, source_dir, "order_headers"), table,
                                          checkpoint)
 
 

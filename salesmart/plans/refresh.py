@@ -74,8 +74,9 @@ def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
     def src(table: str) -> DataFrame:
         return read_source(spark, source_dir, table)
 
-    orders = streams.stream_current_orders(feed("order_headers"), state.store("current_orders"),
-                                           state.checkpoint("order_headers"))
+    orders = streams.stream_current_orders(
+        feed("order_headers"), tables.current_orders_table(spark, state.path("current_orders")),
+        state.checkpoint("order_headers"))
     lines = _append_distinct(feed("order_lines"), ["line_id"], state.path("distinct_lines"),
                              state.checkpoint("order_lines"))
     sales = _append_distinct(feed("book_sales"),

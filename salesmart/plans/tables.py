@@ -14,27 +14,36 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import timestamp_literal
 from salesmart.functions.text import text_key
-from salesmart.operators.changefeed import latest_per_key
+from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.keys import with_dense_keys
 from salesmart.operators.patches import (
     apply_overrides, merge_overrides, patches_as_overrides, rows_matched_twice,
 )
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.plans.routines import TITLE_FIELDS
+from salesmart.sources.schemas import SOURCE_SCHEMAS
 
 # ---- current orders --------------------------------------------------------
 
 
-def merge_current_orders(store: SnapshotStore, feed: DataFrame) -> int:
+ORDERS_PER_BUCKET = 100_000
+
+
+def current_orders_table(spark, root: str, width: int = ORDERS_PER_BUCKET) -> BucketedTable:
+    """The stored current-orders table: order-id ranges of ``width`` orders per bucket."""
+    return BucketedTable(spark, root, "order_id", width, SOURCE_SCHEMAS["order_headers"])
+
+
+def merge_current_orders(table: BucketedTable, feed: DataFrame) -> int:
     """Upsert feed rows into the stored current-orders table; returns the new version.
 
-    An older row never replaces a newer one, re-sent rows change nothing, and a
-    rerun of the same feed gives the same table.
+    Only the order-id buckets present in the feed are rewritten. An older row
+    never replaces a newer one, re-sent rows change nothing, and a rerun of the
+    same feed gives the same table.
     """
-    stored = store.read("current_orders")
-    rows = feed if stored is None else stored.unionByName(feed)
-    version = store.next_version()
-    store.write({"current_orders": latest_per_key(rows, ["order_id"], "modified_at")}, version)
+    latest = table.latest_version()
+    version = 0 if latest is None else latest + 1
+    table.upsert_latest(feed, "modified_at", version)
     return version
 
 

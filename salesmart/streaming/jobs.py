@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import TOTAL_TYPE, line_value
-from salesmart.operators.changefeed import latest_per_key
+from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.plans import quality, tables
 from salesmart.streaming.feeds import read_feed, run_available, use_disk_state
@@ -21,20 +21,19 @@ def _once_per_batch(store: SnapshotStore, step):
     return run
 
 
-def stream_current_orders(feed: DataFrame, store: SnapshotStore, checkpoint: str) -> DataFrame:
+def stream_current_orders(feed: DataFrame, table: BucketedTable, checkpoint: str) -> DataFrame:
     """Upsert every micro-batch of the order feed into the stored current-orders table.
 
-    Per batch the stored table and the batch rows are collapsed to the latest
-    row per order, so late older rows and re-sent rows change nothing.
+    Each batch rewrites only the order-id buckets it touches, keeping the
+    latest row per order, so late older rows and re-sent rows change nothing.
+    The micro-batch id is the table version; a replayed batch is skipped.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        stored = store.read("current_orders")
-        rows = batch if stored is None else stored.unionByName(batch)
-        store.write({"current_orders": latest_per_key(rows, ["order_id"], "modified_at")},
-                    batch_id)
+        if not table.is_committed(batch_id):
+            table.upsert_latest(batch, "modified_at", batch_id)
 
-    run_available(feed.writeStream.foreachBatch(_once_per_batch(store, step)), checkpoint)
-    return store.read("current_orders")
+    run_available(feed.writeStream.foreachBatch(step), checkpoint)
+    return table.read()
 
 
 def stream_distinct_order_lines(feed: DataFrame, path: str, checkpoint: str) -> DataFrame:

@@ -123,3 +123,19 @@ def test_append_batches_continue_keys_and_rerun_adds_nothing(spark, scratch_dir,
     batch1 = again.join(lines.where(F.col("modified_at") < F.lit("2013-01-01")
                                     .cast("timestamp_ntz")).select("line_id"), "line_id")
     assert batch1.agg(F.max("line_key")).first()[0] == early
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir, small_dir):
+    feed = read_source(spark, small_dir, "order_headers")
+    table = tables.current_orders_table(spark, os.path.join(scratch_dir, "t"), width=200)
+    first = feed.where(F.col("order_id") < 50400)
+    tables.merge_current_orders(table, first)
+    before = table.manifest()
+    late = feed.where(F.col("order_id").between(50400, 50599))
+    tables.merge_current_orders(table, late)
+    tables.merge_current_orders(table, late)  # replaying a batch changes nothing
+    after = table.manifest()
+    assert {b: v for b, v in after.items() if b in before and b != 50400 // 200} == {
+        b: v for b, v in before.items() if b != 50400 // 200}
+    expected = inputs.current_orders(feed.where(F.col("order_id") < 50600))
+    assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, expected.collect()))

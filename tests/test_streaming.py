@@ -45,15 +45,16 @@ def rows(df):
 
 def test_current_orders_stream(spark, small_dir, scratch_dir):
     feed_dir, release = staged(small_dir, "order_headers", scratch_dir, 5)
-    store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
+    table = tables.current_orders_table(spark, os.path.join(scratch_dir, "table"), width=100)
     checkpoint = os.path.join(scratch_dir, "cp")
     for k in (2, 5):
         release(k)
         feed = read_feed(spark, feed_dir, "order_headers", max_files_per_trigger=1)
-        got = streams.stream_current_orders(feed, store, checkpoint)
+        got = streams.stream_current_orders(feed, table, checkpoint)
     expected = inputs.current_orders(read_source(spark, small_dir, "order_headers"))
     assert rows(got) == rows(expected)
-    assert store.latest_version() == 4
+    assert table.latest_version() == 4
+    assert len(table.manifest()) > 5  # several buckets, each rewritten only when touched
 
 
 def test_distinct_lines_stream(spark, small_dir, scratch_dir):
@@ -142,9 +143,9 @@ def test_quarantine_releases_lines_when_orders_arrive(spark, small_dir, scratch_
 def test_report_of_streamed_orders_matches_batch(spark, small_dir, scratch_dir):
     feed_dir, release = staged(small_dir, "order_headers", scratch_dir, 2)
     release(2)
-    store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
+    table = tables.current_orders_table(spark, os.path.join(scratch_dir, "table"))
     current = streams.stream_current_orders(read_feed(spark, feed_dir, "order_headers"),
-                                            store, os.path.join(scratch_dir, "cp"))
+                                            table, os.path.join(scratch_dir, "cp"))
     streamed = reports.report_territory_share(current)
     batch = reports.report_territory_share(read_source(spark, small_dir, "order_headers"))
     assert rows(streamed) == rows(batch)
