@@ -480,3 +480,14 @@ def refresh_marts_incremental(spark: SparkSession, source_dir: str) -> DataFrame
     from salesmart.plans.refresh import refresh_marts
     from salesmart.session import new_work_dir
     return refresh_marts(spark, source_dir, new_work_dir(spark, "refresh_marts_incremental"))
+
+
+def report_monthly_territory_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return reports.report_monthly_territory_sales(r("order_headers"), r("order_lines"))
+
+
+def report_salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return reports.report_salesperson_performance(r("order_headers"), r("order_lines"),
+                                                  r("people"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import (
     day_month_year, days_crossed, in_month_of_years, in_years, timestamp_literal,
 )
-from salesmart.functions.money import TOTAL_TYPE, gross_value, round_percent
+from salesmart.functions.money import TOTAL_TYPE, gross_value, line_value, round_percent
 from salesmart.functions.text import (
     blank_count, contains_text, full_name, matches_any, starts_with_text, text_key,
 )
@@ -317,3 +317,42 @@ def report_prolific_author_titles(titles: DataFrame, book_sales: DataFrame,
     return (sold.join(chosen, "tkey").groupBy("title")
             .agg(F.sum("qty").cast("bigint").alias("quantity"))
             .where(F.col("quantity") > over))
+
+
+def report_monthly_territory_sales(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Per territory (null kept as its own row) and order month: current orders with at
+    least one line and their discounted value.
+
+    Lines are summed per order before the join, so the shuffle carries one row
+    per order rather than every line.
+    """
+    per_order = distinct_lines(order_lines).groupBy("order_id").agg(
+        F.sum(line_value()).alias("value"))
+    orders = current_orders(order_headers.select("order_id", "modified_at", "order_date",
+                                                 "territory_name"))
+    return (orders.join(per_order, "order_id")
+            .groupBy("territory_name",
+                     F.trunc("order_date", "month").cast("date").alias("order_month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("value").cast(TOTAL_TYPE).alias("discounted_value")))
+
+
+def report_salesperson_performance(order_headers: DataFrame, order_lines: DataFrame,
+                                   people: DataFrame) -> DataFrame:
+    """Per salesperson and order year: current orders with lines, their discounted value
+    and the mean unit discount over those lines (null discounts ignored)."""
+    per_order = distinct_lines(order_lines).groupBy("order_id").agg(
+        F.sum(line_value()).alias("value"), F.sum("unit_discount").alias("discount_sum"),
+        F.count("unit_discount").alias("discount_n"))
+    orders = current_orders(order_headers.select("order_id", "modified_at", "order_date",
+                                                 "salesperson_id"))
+    sellers = people.where(F.col("person_type") == "SP").select(
+        F.col("person_id").alias("salesperson_id"),
+        full_name("first_name", "last_name").alias("salesperson_name"))
+    return (orders.join(per_order, "order_id").join(sellers, "salesperson_id")
+            .groupBy("salesperson_id", "salesperson_name",
+                     F.year("order_date").alias("order_year"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("value").cast(TOTAL_TYPE).alias("discounted_value"),
+                 (F.sum("discount_sum") / F.sum("discount_n")).cast("decimal(10,4)")
+                 .alias("mean_discount")))
