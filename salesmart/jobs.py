@@ -421,19 +421,19 @@ def stream_title_patches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_daily_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     from salesmart.streaming import jobs as streams
-    store, checkpoint, _ = _stream_dirs(spark, "stream_daily_order_value")
+    _, checkpoint, root = _stream_dirs(spark, "stream_daily_order_value")
     return streams.stream_daily_order_value(_feed(spark, source_dir, "order_headers"),
-                                            _feed(spark, source_dir, "order_lines"), store,
+                                            _feed(spark, source_dir, "order_lines"), root,
                                             checkpoint)
 
 
 def stream_quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     from salesmart.streaming import jobs as streams
-    store, checkpoint, _ = _stream_dirs(spark, "stream_quarantine_order_lines")
+    _, checkpoint, root = _stream_dirs(spark, "stream_quarantine_order_lines")
     r = _reader(spark, source_dir)
     return streams.stream_quarantine_order_lines(_feed(spark, source_dir, "order_headers"),
                                                  _feed(spark, source_dir, "order_lines"),
-                                                 r("products"), r("offers"), store, checkpoint)
+                                                 r("products"), r("offers"), root, checkpoint)
 
 
 # ---- analytics -------------------------------------------------------------

@@ -32,18 +32,23 @@ _COMMIT_READ_SCHEMA = T.StructType(
 
 
 class BucketedTable:
-    """Latest row per key, stored in ``key div width`` buckets."""
+    """Rows stored in ``bucket_key div width`` buckets (``bucket_key`` defaults to the key)."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, width: int,
-                 schema: T.StructType):
+                 schema: T.StructType, bucket_key: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.width = width
         self.schema = schema
+        self.bucket_key = bucket_key or key
 
-    def bucket_of(self, df: DataFrame):
-        return F.floor(F.col(self.key) / F.lit(self.width)).cast("long")
+    def bucket_of(self, df: DataFrame | None = None):
+        return F.floor(F.col(self.bucket_key) / F.lit(self.width)).cast("long")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Buckets that rows fall in (at most one small value per bucket)."""
+        return [r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect()]
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -87,18 +92,31 @@ class BucketedTable:
 
         Merging is idempotent, so replaying the same rows changes nothing.
         """
-        touched = [r[0] for r in rows.select(self.bucket_of(rows).alias("b")).distinct()
-                   .collect()]
+        touched = self.touched(rows)
         if not touched:
             return
         stored = self.read(touched)
         merged = latest_per_key(stored.unionByName(rows.select(*self.schema.names)),
                                 [self.key], version_col)
-        # a bucket holds at most ``width`` keys after the merge, so one task per
-        # bucket writes a bounded amount of data
-        (merged.withColumn("bucket", self.bucket_of(merged))
+        self.replace_buckets(merged, touched, version)
+
+    def replace_buckets(self, rows: DataFrame, buckets: Sequence[int], version: int) -> None:
+        """Make ``rows`` the whole contents of ``buckets`` as ``version``.
+
+        Buckets listed but absent from ``rows`` become empty.
+        """
+        # a bucket spans a bounded key range, so one task per bucket writes a
+        # bounded amount of data
+        (rows.select(*self.schema.names).withColumn("bucket", self.bucket_of())
          .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/version={version}"))
-        record = self.spark.createDataFrame([(sorted(touched),)], _COMMIT_SCHEMA)
+        written = self.spark.read.schema(T.StructType(
+            self.schema.fields + [T.StructField("bucket", T.LongType())])).parquet(
+            f"{self.root}/version={version}")
+        present = {r[0] for r in written.select("bucket").distinct().collect()}
+        for b in sorted(set(buckets) - present):
+            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
+                f"{self.root}/version={version}/bucket={b}")
+        record = self.spark.createDataFrame([(sorted(set(buckets)),)], _COMMIT_SCHEMA)
         record.write.mode("overwrite").parquet(f"{self.root}/_commits/version={version}")
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart.functions.money import TOTAL_TYPE, line_value
 from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.snapshots import SnapshotStore
+from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.plans import quality, tables
 from salesmart.streaming.feeds import read_feed, run_available, use_disk_state
 
@@ -95,24 +97,57 @@ def _orders_and_lines(order_feed: DataFrame, line_feed: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("special_offer_id"),
         F.lit(None).cast("smallint").alias("order_qty"),
         F.lit(None).cast("decimal(19,4)").alias("unit_price"),
-        F.lit(None).cast("decimal(19,4)").alias("unit_discount"))
+        F.lit(None).cast("decimal(19,4)").alias("unit_discount"), "modified_at")
     lines = line_feed.select(
         F.lit("line").alias("kind"), "order_id", F.lit(None).cast("date").alias("order_day"),
-        "line_id", "product_id", "special_offer_id", "order_qty", "unit_price", "unit_discount")
+        "line_id", "product_id", "special_offer_id", "order_qty", "unit_price", "unit_discount",
+        "modified_at")
     return orders.unionByName(lines)
 
 
-def _fold_feeds(store: SnapshotStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Stored known orders and distinct lines, extended by one micro-batch."""
-    new_orders = batch.where(F.col("kind") == "order").select("order_id", "order_day")
-    new_lines = batch.where(F.col("kind") == "line").drop("kind", "order_day")
-    orders = store.read("orders")
-    lines = store.read("lines")
-    orders = (new_orders if orders is None else orders.unionByName(new_orders)) \
-        .dropDuplicates(["order_id"])
-    lines = (new_lines if lines is None else lines.unionByName(new_lines)) \
-        .dropDuplicates(["line_id"])
-    return orders, lines
+ORDERS_PER_BUCKET = 100_000
+
+ORDER_STATE = T.StructType([
+    T.StructField("order_id", T.LongType()), T.StructField("order_day", T.DateType()),
+    T.StructField("modified_at", T.TimestampNTZType())])
+LINE_STATE = T.StructType([
+    T.StructField(n, SOURCE_SCHEMAS["order_lines"][n].dataType)
+    for n in ("line_id", "order_id", "product_id", "special_offer_id", "order_qty",
+              "unit_price", "unit_discount", "modified_at")])
+BUCKET_DAY_TOTALS = T.StructType([
+    T.StructField("bucket_id", T.LongType()), T.StructField("order_day", T.DateType()),
+    T.StructField("orders", T.LongType()), T.StructField("units", T.LongType()),
+    T.StructField("discounted_value", T.DecimalType(38, 4))])
+REASONS = T.StructType([T.StructField("line_id", T.LongType()),
+                        T.StructField("order_id", T.LongType()),
+                        T.StructField("reason", T.StringType())])
+
+
+class OrderLineState:
+    """Known orders and distinct lines, both bucketed by order-id range.
+
+    A line is stored in the bucket of its order, so everything needed to judge
+    an order and its lines sits in one bucket, whichever arrived first.
+    """
+
+    def __init__(self, spark, root: str, width: int = ORDERS_PER_BUCKET):
+        root = root.rstrip("/")
+        self.width = width
+        self.orders = BucketedTable(spark, f"{root}/orders", "order_id", width, ORDER_STATE)
+        self.lines = BucketedTable(spark, f"{root}/lines", "line_id", width, LINE_STATE,
+                                   bucket_key="order_id")
+
+    def fold(self, batch: DataFrame, version: int) -> list[int]:
+        """Store a micro-batch; returns the order buckets it touched."""
+        new_orders = batch.where(F.col("kind") == "order").select(*ORDER_STATE.names)
+        new_lines = batch.where(F.col("kind") == "line").select(*LINE_STATE.names)
+        touched = sorted(set(self.orders.touched(new_orders)) | set(self.lines.touched(new_lines)))
+        self.orders.upsert_latest(new_orders, "modified_at", version)
+        self.lines.upsert_latest(new_lines, "modified_at", version)
+        return touched
+
+    def bucket_id(self):
+        return F.floor(F.col("order_id") / F.lit(self.width)).cast("long")
 
 
 def daily_order_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -124,36 +159,76 @@ def daily_order_value(orders: DataFrame, lines: DataFrame) -> DataFrame:
                  F.sum("value").cast(TOTAL_TYPE).alias("discounted_value")))
 
 
-def stream_daily_order_value(order_feed: DataFrame, line_feed: DataFrame,
-                             store: SnapshotStore, checkpoint: str) -> DataFrame:
+def stream_daily_order_value(order_feed: DataFrame, line_feed: DataFrame, root: str,
+                             checkpoint: str, width: int = ORDERS_PER_BUCKET) -> DataFrame:
     """Daily units and discounted value kept current while orders and lines stream in,
-    in either order. Known orders and distinct lines are stored per micro-batch, and the
-    daily totals are re-derived from them, so a line that arrives before its order counts
-    as soon as the order arrives."""
-    def step(batch: DataFrame, batch_id: int) -> None:
-        orders, lines = _fold_feeds(store, batch)
-        orders, lines = orders.checkpoint(), lines.checkpoint()
-        store.write({"orders": orders, "lines": lines,
-                     "daily": daily_order_value(orders, lines)}, batch_id)
+    in either order.
 
-    run_available(_orders_and_lines(order_feed, line_feed).writeStream
-                  .foreachBatch(_once_per_batch(store, step)), checkpoint)
-    return store.read("daily")
+    Per micro-batch only the order buckets it touches are re-totalled: their
+    orders and lines give partial totals per (bucket, day), which replace the
+    stored partial totals of those buckets. The daily result sums the partial
+    totals over buckets. Every step is idempotent, so a replayed batch or a
+    restart after a stop counts nothing twice.
+    """
+    spark = order_feed.sparkSession
+    state = OrderLineState(spark, f"{root}/state", width)
+    partial = BucketedTable(spark, f"{root}/bucket_day_totals", "bucket_id", 1,
+                            BUCKET_DAY_TOTALS)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if partial.is_committed(batch_id):
+            return
+        touched = state.fold(batch, batch_id)
+        if not touched:
+            return
+        orders = state.orders.read(touched)
+        lines = state.lines.read(touched)
+        per_order = lines.groupBy("order_id").agg(
+            F.sum("order_qty").alias("units"), F.sum(line_value()).alias("value"))
+        totals = (per_order.join(orders, "order_id")
+                  .groupBy(state.bucket_id().alias("bucket_id"), "order_day")
+                  .agg(F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"),
+                       F.sum("value").cast(TOTAL_TYPE).alias("discounted_value")))
+        partial.replace_buckets(totals, touched, batch_id)
+
+    run_available(_orders_and_lines(order_feed, line_feed).writeStream.foreachBatch(step),
+                  checkpoint)
+    stored = partial.read()
+    if stored is None:
+        return spark.createDataFrame([], "order_day date, orders bigint, units bigint, "
+                                         "discounted_value decimal(38,4)")
+    return (stored.groupBy("order_day")
+            .agg(F.sum("orders").cast("bigint").alias("orders"),
+                 F.sum("units").cast("bigint").alias("units"),
+                 F.sum("discounted_value").cast(TOTAL_TYPE).alias("discounted_value")))
 
 
 def stream_quarantine_order_lines(order_feed: DataFrame, line_feed: DataFrame,
-                                  products: DataFrame, offers: DataFrame, store: SnapshotStore,
-                                  checkpoint: str) -> DataFrame:
+                                  products: DataFrame, offers: DataFrame, root: str,
+                                  checkpoint: str, width: int = ORDERS_PER_BUCKET) -> DataFrame:
     """Validate lines as they stream in. Clean and quarantined lines are kept as separate
-    tables; a line held for an unknown order is released once its order arrives."""
+    tables, bucketed like the state; per micro-batch only the touched order buckets are
+    checked again, so a line held for an unknown order is released once its order
+    arrives."""
+    spark = order_feed.sparkSession
+    state = OrderLineState(spark, f"{root}/state", width)
+    clean = BucketedTable(spark, f"{root}/clean_lines", "line_id", width, LINE_STATE,
+                          bucket_key="order_id")
+    held = BucketedTable(spark, f"{root}/quarantined_lines", "line_id", width, REASONS,
+                         bucket_key="order_id")
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        orders, lines = _fold_feeds(store, batch)
-        orders, lines = orders.checkpoint(), lines.checkpoint()
-        checked = quality.line_checks(lines, orders, products, offers).checkpoint()
-        store.write({"orders": orders, "lines": lines,
-                     "clean_lines": quality.clean_order_lines(checked),
-                     "quarantined_lines": quality.quarantine_order_lines(checked)}, batch_id)
-
-    run_available(_orders_and_lines(order_feed, line_feed).writeStream
-                  .foreachBatch(_once_per_batch(store, step)), checkpoint)
-    return store.read("quarantined_lines")
+        if held.is_committed(batch_id):
+            return
+        touched = state.fold(batch, batch_id)
+        if not touched:
+            return
+        checked = quality.line_checks(state.lines.read(touched), state.orders.read(touched),
+                                      products, offers).checkpoint()
+        clean.replace_buckets(quality.clean_order_lines(checked), touched, batch_id)
+        held.replace_buckets(quality.quarantine_order_lines(checked), touched, batch_id)
+
+    run_available(_orders_and_lines(order_feed, line_feed).writeStream.foreachBatch(step),
+                  checkpoint)
+    stored = held.read()
+    return stored if stored is not None else spark.createDataFrame([], REASONS)

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 
+from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.plans import inputs, loads, quality, reports, tables
 from salesmart.sources import read_source
@@ -100,14 +101,14 @@ def test_title_patches_stream(spark, small_dir, scratch_dir):
 def test_daily_value_with_lines_before_orders(spark, small_dir, scratch_dir):
     order_dir, release_orders = staged(small_dir, "order_headers", scratch_dir, 3)
     line_dir, release_lines = staged(small_dir, "order_lines", scratch_dir, 3)
-    store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
+    root = os.path.join(scratch_dir, "daily")
     checkpoint = os.path.join(scratch_dir, "cp")
     release_lines(3)
     for k in (0, 3):
         release_orders(k)
         got = streams.stream_daily_order_value(
             read_feed(spark, order_dir, "order_headers", 1),
-            read_feed(spark, line_dir, "order_lines", 1), store, checkpoint)
+            read_feed(spark, line_dir, "order_lines", 1), root, checkpoint, width=100)
     from pyspark.sql import functions as F
     orders = inputs.current_orders(read_source(spark, small_dir, "order_headers")).select(
         "order_id", F.to_date("order_date").alias("order_day"))
@@ -120,7 +121,7 @@ def test_quarantine_releases_lines_when_orders_arrive(spark, small_dir, scratch_
     line_dir, release_lines = staged(small_dir, "order_lines", scratch_dir, 2)
     products = read_source(spark, small_dir, "products")
     offers = read_source(spark, small_dir, "offers")
-    store = SnapshotStore(spark, os.path.join(scratch_dir, "store"))
+    root = os.path.join(scratch_dir, "q")
     checkpoint = os.path.join(scratch_dir, "cp")
     release_lines(2)
     held = None
@@ -128,7 +129,8 @@ def test_quarantine_releases_lines_when_orders_arrive(spark, small_dir, scratch_
         release_orders(k)
         got = streams.stream_quarantine_order_lines(
             read_feed(spark, order_dir, "order_headers", 1),
-            read_feed(spark, line_dir, "order_lines", 1), products, offers, store, checkpoint)
+            read_feed(spark, line_dir, "order_lines", 1), products, offers, root, checkpoint,
+            width=100)
         if held is None:
             held = got.where("reason = 'unknown order'").count()
     lines = inputs.distinct_lines(read_source(spark, small_dir, "order_lines"))
@@ -136,7 +138,8 @@ def test_quarantine_releases_lines_when_orders_arrive(spark, small_dir, scratch_
     checked = quality.line_checks(lines, read_source(spark, small_dir, "order_headers"),
                                   products, offers)
     assert rows(got) == rows(quality.quarantine_order_lines(checked))
-    clean = store.read("clean_lines").count()
+    clean = BucketedTable(spark, os.path.join(root, "clean_lines"), "line_id", 100,
+                          streams.LINE_STATE, bucket_key="order_id").read().count()
     assert clean + checked.where("size(reasons) > 0").count() == lines.count()
 
 
