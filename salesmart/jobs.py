@@ -19,6 +19,16 @@ def _reader(spark: SparkSession, source_dir: str):
     return lambda name: read_source(spark, source_dir, name)
 
 
+# line columns each kind of job needs; de-duplicating only these lets scans prune
+MART_LINE_COLUMNS = ["order_id", "product_id", "unit_price", "order_qty", "unit_discount"]
+OFFER_LINE_COLUMNS = MART_LINE_COLUMNS + ["special_offer_id"]
+VALUE_LINE_COLUMNS = ["order_id", "unit_price", "order_qty", "unit_discount"]
+
+
+def _lines(spark: SparkSession, source_dir: str, columns=None) -> DataFrame:
+    return inputs.distinct_lines(read_source(spark, source_dir, "order_lines"), columns)
+
+
 # ---- loads ---------------------------------------------------------------
 
 def load_products_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,12 +53,13 @@ def load_orders_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _reader(spark, source_dir)
-    return loads.load_order_lines(inputs.distinct_lines(r("order_lines")))
+    return loads.load_order_lines(inputs.distinct_lines(r("order_lines"), MART_LINE_COLUMNS))
 
 
 def load_order_lines_offer(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _reader(spark, source_dir)
-    return loads.load_order_lines_offer(inputs.distinct_lines(r("order_lines")), r("offers"))
+    return loads.load_order_lines_offer(
+        inputs.distinct_lines(r("order_lines"), OFFER_LINE_COLUMNS), r("offers"))
 
 
 def load_salespeople(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -188,7 +199,7 @@ def _seller_mart(spark: SparkSession, source_dir: str, order_id: int | None = No
     if order_id is not None:
         raw_lines = raw_lines.where(F.col("order_id") == F.lit(order_id))
     orders = loads.load_orders_shipping(inputs.current_orders(r("order_headers")), r("people"))
-    lines = loads.seller_lines(inputs.distinct_lines(raw_lines), r("offers"))
+    lines = loads.seller_lines(inputs.distinct_lines(raw_lines, OFFER_LINE_COLUMNS), r("offers"))
     return orders, lines
 
 
@@ -288,7 +299,8 @@ def validate_order_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_order_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _reader(spark, source_dir)
     return quality.reconcile_order_subtotals(inputs.current_orders(r("order_headers")),
-                                             inputs.distinct_lines(r("order_lines")))
+                                             inputs.distinct_lines(r("order_lines"),
+                                                                   VALUE_LINE_COLUMNS))
 
 
 # ---- stored tables ---------------------------------------------------------
@@ -354,7 +366,7 @@ def build_territory_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     rules = marts.territory_rules(
         loads.load_products_category(r("products"), r("product_classes")),
         loads.load_orders_territory(current, r("people")),
-        loads.load_order_lines(inputs.distinct_lines(r("order_lines"))))
+        loads.load_order_lines(inputs.distinct_lines(r("order_lines"), MART_LINE_COLUMNS)))
     return marts.build_mart(_store(spark, "build_territory_mart"), rules)
 
 
@@ -365,7 +377,8 @@ def build_seller_mart(spark: SparkSession, source_dir: str) -> DataFrame:
         loads.load_salespeople(r("people")),
         loads.load_products_subcategory(r("products"), r("product_classes")),
         loads.load_orders_shipping(current, r("people")),
-        loads.load_order_lines_offer(inputs.distinct_lines(r("order_lines")), r("offers")))
+        loads.load_order_lines_offer(inputs.distinct_lines(r("order_lines"), OFFER_LINE_COLUMNS),
+                                     r("offers")))
     return marts.build_mart(_store(spark, "build_seller_mart"), rules)
 
 
@@ -447,7 +460,8 @@ def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_top_products_by_units(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.approx_top_products_by_units(distinct_order_lines(spark, source_dir))
+    return analytics.approx_top_products_by_units(
+        _lines(spark, source_dir, ["product_id", "order_qty"]))
 
 
 def author_collaboration_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -456,7 +470,7 @@ def author_collaboration_groups(spark: SparkSession, source_dir: str) -> DataFra
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     rfm = analytics.customer_rfm(current_orders(spark, source_dir),
-                                 distinct_order_lines(spark, source_dir),
+                                 _lines(spark, source_dir, VALUE_LINE_COLUMNS),
                                  read_source(spark, source_dir, "people"))
     return analytics.customer_segments(rfm)
 
@@ -464,14 +478,15 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_monthly_units(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _reader(spark, source_dir)
     history = analytics.monthly_category_units(current_orders(spark, source_dir),
-                                               distinct_order_lines(spark, source_dir),
+                                               _lines(spark, source_dir,
+                                                      ["order_id", "product_id", "order_qty"]),
                                                r("products"), r("product_classes"))
     return analytics.forecast_monthly_units(history)
 
 
 def predict_ship_days(spark: SparkSession, source_dir: str) -> DataFrame:
     examples = analytics.ship_day_examples(current_orders(spark, source_dir),
-                                           distinct_order_lines(spark, source_dir))
+                                           _lines(spark, source_dir, ["order_id", "order_qty"]))
     return analytics.predict_ship_days(examples)
 
 

@@ -13,6 +13,8 @@ so a filter on order_date may likewise run before the current row is chosen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from salesmart.operators.changefeed import latest_per_key
@@ -23,14 +25,17 @@ def current_orders(order_headers: DataFrame) -> DataFrame:
     return latest_per_key(order_headers, ["order_id"], "modified_at")
 
 
-def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """One row per line_id, all columns unchanged.
+def distinct_lines(order_lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per line_id, with all columns or only ``columns`` (plus line_id).
 
-    Rows sharing a line_id are identical, so removing whole-row repeats leaves
-    one row per line_id. Grouping on the whole row keeps every column a hash
-    key, which Spark aggregates in a hash table; keeping the first value of
-    each column per line_id would need a sort-based aggregate instead.
+    Rows sharing a line_id are identical, so removing repeats of the projected
+    rows, line_id included, leaves one row per line_id. Naming the needed
+    columns lets the scan read only those; grouping on whole rows keeps every
+    column a hash key, which Spark aggregates in a hash table, whereas keeping
+    the first value of each column per line_id needs a sort-based aggregate.
     """
+    if columns is not None:
+        order_lines = order_lines.select("line_id", *[c for c in columns if c != "line_id"])
     return order_lines.distinct()
 
 

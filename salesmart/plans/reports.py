@@ -73,7 +73,7 @@ def report_seller_discounted_orders(order_headers: DataFrame, order_lines: DataF
     orders = orders.where(matches_any("territory_name", territories))
     sellers = people.where((F.col("person_type") == "SP") & F.col("hire_date").isNotNull()) \
         .select(F.col("person_id").alias("salesperson_id"))
-    discounted = (distinct_lines(order_lines.where(F.col("unit_discount") > 0))
+    discounted = (distinct_lines(order_lines.where(F.col("unit_discount") > 0), ["order_id"])
                   .groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
                   .where(F.col("n") >= min_lines).select("order_id"))
     return (orders.join(sellers, "salesperson_id", "left_semi")
@@ -131,7 +131,8 @@ def report_discontinued_sales(products: DataFrame, product_classes: DataFrame,
         .select("subcategory_id")
     ended = (products.where(F.col("sell_end_date").isNotNull())
              .join(classes, "subcategory_id", "left_semi").select("product_id", "name"))
-    units = (distinct_lines(order_lines.join(ended, "product_id", "left_semi"))
+    units = (distinct_lines(order_lines.join(ended, "product_id", "left_semi"),
+                            ["product_id", "order_qty"])
              .groupBy("product_id").agg(F.sum("order_qty").alias("units")))
     by_name = (units.join(ended, "product_id").groupBy("name")
                .agg(F.sum("units").alias("units")).where(F.col("units") > over))
@@ -176,7 +177,7 @@ def report_category_sales(order_lines: DataFrame, products: DataFrame,
     chosen = (products.where(matches_any("color", colors))
               .join(classes, "subcategory_id").select("product_id", "category_name"))
     lines = distinct_lines(order_lines.join(chosen.select("product_id"), "product_id",
-                                            "left_semi"))
+                                            "left_semi"), ["product_id", "order_qty", "unit_price"])
     per_product = lines.groupBy("product_id").agg(
         F.sum("order_qty").alias("units"), F.sum(gross_value()).alias("value"))
     return (per_product.join(chosen, "product_id").groupBy("category_name")
@@ -204,7 +205,7 @@ def report_product_buyers(order_headers: DataFrame, order_lines: DataFrame,
     years, one row per line and buyer e-mail address; smallest quantity first."""
     wanted = products.where(matches_any("name", [product])).select("product_id")
     lines = distinct_lines(order_lines.where(F.col("order_qty") > over)
-                           .join(wanted, "product_id", "left_semi"))
+                           .join(wanted, "product_id", "left_semi"), ["order_id", "order_qty"])
     orders = current_orders(order_headers.where(in_month_of_years("order_date", month, years)))
     buyers = people.select(F.col("person_id").alias("customer_id"),
                            full_name("first_name", "last_name").alias("customer_name"),
@@ -227,7 +228,8 @@ def report_top_supplier(order_lines: DataFrame, products: DataFrame,
                 .join(classes, "subcategory_id", "left_semi")
                 .select("product_id", "supplier_name"))
     lines = distinct_lines(order_lines.where(F.col("unit_discount") > 0)
-                           .join(supplied.select("product_id"), "product_id", "left_semi"))
+                           .join(supplied.select("product_id"), "product_id", "left_semi"),
+                           ["order_id", "product_id", "order_qty"])
     shipped = current_orders(order_headers).where(F.col("ship_date").isNotNull()) \
         .select("order_id")
     per_product = (lines.join(shipped, "order_id", "left_semi")
@@ -241,8 +243,8 @@ def report_large_discounts(order_lines: DataFrame, order_headers: DataFrame,
                            people: DataFrame, margin=2000) -> DataFrame:
     """Orders whose undiscounted line value exceeds the stored subtotal by more than
     ``margin``; largest subtotal first."""
-    gross = distinct_lines(order_lines).groupBy("order_id").agg(
-        F.sum(gross_value()).alias("gross"))
+    gross = distinct_lines(order_lines, ["order_id", "unit_price", "order_qty"]) \
+        .groupBy("order_id").agg(F.sum(gross_value()).alias("gross"))
     orders = current_orders(order_headers).select("order_id", "customer_id", "subtotal")
     buyers = people.select(F.col("person_id").alias("customer_id"),
                            full_name("first_name", "last_name").alias("customer_name"))
@@ -261,8 +263,8 @@ def report_carrier_leaders(order_headers: DataFrame, order_lines: DataFrame) ->
     leaders are picked from that small table in one aggregation.
     """
     orders = current_orders(order_headers).select("order_id", "ship_method_id", "ship_method")
-    units_per_order = distinct_lines(order_lines).groupBy("order_id").agg(
-        F.sum("order_qty").alias("units"))
+    units_per_order = distinct_lines(order_lines, ["order_id", "order_qty"]) \
+        .groupBy("order_id").agg(F.sum("order_qty").alias("units"))
     per_carrier = (orders.join(units_per_order, "order_id", "left")
                    .groupBy("ship_method_id")
                    .agg(F.min("ship_method").alias("name"), F.count(F.lit(1)).alias("orders"),
@@ -326,8 +328,9 @@ def report_monthly_territory_sales(order_headers: DataFrame, order_lines: DataFr
     Lines are summed per order before the join, so the shuffle carries one row
     per order rather than every line.
     """
-    per_order = distinct_lines(order_lines).groupBy("order_id").agg(
-        F.sum(line_value()).alias("value"))
+    per_order = distinct_lines(
+        order_lines, ["order_id", "unit_price", "order_qty", "unit_discount"]
+    ).groupBy("order_id").agg(F.sum(line_value()).alias("value"))
     orders = current_orders(order_headers.select("order_id", "modified_at", "order_date",
                                                  "territory_name"))
     return (orders.join(per_order, "order_id")
@@ -341,7 +344,9 @@ def report_salesperson_performance(order_headers: DataFrame, order_lines: DataFr
                                    people: DataFrame) -> DataFrame:
     """Per salesperson and order year: current orders with lines, their discounted value
     and the mean unit discount over those lines (null discounts ignored)."""
-    per_order = distinct_lines(order_lines).groupBy("order_id").agg(
+    per_order = distinct_lines(
+        order_lines, ["order_id", "unit_price", "order_qty", "unit_discount"]
+    ).groupBy("order_id").agg(
         F.sum(line_value()).alias("value"), F.sum("unit_discount").alias("discount_sum"),
         F.count("unit_discount").alias("discount_n"))
     orders = current_orders(order_headers.select("order_id", "modified_at", "order_date",
