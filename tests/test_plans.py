@@ -67,3 +67,12 @@ def test_dense_keys_avoid_a_single_partition_sort(spark, small_dir):
     text = plan_text(jobs.load_order_lines(spark, small_dir))
     assert "rangepartitioning(order_id" in text
     assert "row_number" not in text
+
+
+def test_line_scans_read_only_needed_columns(spark, small_dir):
+    text = plan_text(jobs.report_large_discounts(spark, small_dir))
+    line_schemas = [line for line in text.splitlines()
+                    if line.startswith("ReadSchema") and "line_id" in line]
+    assert line_schemas == [
+        "ReadSchema: struct<order_id:bigint,line_id:bigint,order_qty:smallint,"
+        "unit_price:decimal(19,4)>"]
