@@ -136,16 +136,48 @@ def append_order_lines(store: SnapshotStore, distinct_lines: DataFrame,
 # ---- layouts ---------------------------------------------------------------
 
 
-def write_sorted_copy(df: DataFrame, path: str, sort_cols: Sequence[str]) -> DataFrame:
+SEARCH_PREFIX = "_search_"
+
+
+def write_sorted_copy(df: DataFrame, path: str, sort_cols: Sequence[str],
+                      search_cols: Sequence[str] = ()) -> DataFrame:
     """Write a copy of ``df`` range-partitioned and sorted on ``sort_cols``.
 
     Each output file then covers a narrow, non-overlapping range of the
     leading column, so Parquet min/max statistics let a prefix or equality
-    search on it skip most files and row groups. Returns the copy read back.
+    search on it skip most files and row groups. Each of ``search_cols`` is
+    also stored lower-cased (``_search_<col>``) so that case-insensitive prefix
+    searches become plain ``startswith`` filters that reach the scan; when
+    given, the copy is sorted on those lower-cased columns first. Returns the
+    copy read back with the columns of ``df``.
     """
-    (df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols)
+    extra = [F.lower(F.col(c)).alias(SEARCH_PREFIX + c) for c in search_cols]
+    order = [SEARCH_PREFIX + c for c in search_cols] + list(sort_cols)
+    (df.select("*", *extra).repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").parquet(path))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def prefix_search(spark, path: str, column: str, prefix: str) -> DataFrame:
+    """Rows of a sorted copy whose ``column`` starts with ``prefix``, case ignored.
+
+    The filter runs on the stored lower-cased column, so Parquet statistics of
+    the sorted copy skip the row groups that cannot match.
+    """
+    copy = spark.read.parquet(path)
+    hits = copy.where(F.col(SEARCH_PREFIX + column).startswith(prefix.lower()))
+    return hits.select(*[c for c in copy.columns if not c.startswith(SEARCH_PREFIX)])
+
+
+def read_months(spark, path: str, first_month, last_month) -> DataFrame:
+    """Lines of the month-partitioned folder for order months in [first, last].
+
+    The bounds are on the partition column, so only those month folders are
+    listed and read.
+    """
+    lines = spark.read.parquet(path)
+    return lines.where(F.col("order_month").between(F.lit(first_month).cast("date"),
+                                                    F.lit(last_month).cast("date")))
 
 
 def write_order_lines_by_month(lines: DataFrame, current_orders: DataFrame,
