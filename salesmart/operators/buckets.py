@@ -42,6 +42,7 @@ class BucketedTable:
         self.width = width
         self.schema = schema
         self.bucket_key = bucket_key or key
+        self._manifest: dict[int, int] | None = None
 
     def bucket_of(self, df: DataFrame | None = None):
         return F.floor(F.col(self.bucket_key) / F.lit(self.width)).cast("long")
@@ -57,13 +58,18 @@ class BucketedTable:
             return None
 
     def manifest(self) -> dict[int, int]:
-        """Latest committed version of every bucket (one small row per bucket)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        rows = (commits.select("version", F.explode("buckets").alias("bucket"))
+        """Latest committed version of every bucket (one small row per bucket).
+
+        Read once from the commit log and then kept up to date by this
+        object's own commits (a table has one writer).
+        """
+        if self._manifest is None:
+            commits = self._commits()
+            rows = [] if commits is None else (
+                commits.select("version", F.explode("buckets").alias("bucket"))
                 .groupBy("bucket").agg(F.max("version").alias("version")).collect())
-        return {r["bucket"]: r["version"] for r in rows}
+            self._manifest = {r["bucket"]: r["version"] for r in rows}
+        return dict(self._manifest)
 
     def latest_version(self) -> int | None:
         commits = self._commits()
@@ -87,19 +93,33 @@ class BucketedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def upsert_latest(self, rows: DataFrame, version_col: str, version: int) -> None:
+    def upsert_latest(self, rows: DataFrame, version_col: str, version: int,
+                      touched: Sequence[int] | None = None) -> None:
         """Merge ``rows`` into the table keeping the latest row per key, as ``version``.
 
+        ``touched`` may pass the buckets of ``rows`` when already known.
         Merging is idempotent, so replaying the same rows changes nothing.
         """
-        touched = self.touched(rows)
+        touched = self.touched(rows) if touched is None else list(touched)
         if not touched:
             return
-        stored = self.read(touched)
-        merged = latest_per_key(stored.unionByName(rows.select(*self.schema.names)),
+        rows = rows.select(*self.schema.names)
+        stored = self.read(touched) if set(touched) & set(self.manifest()) else None
+        merged = latest_per_key(rows if stored is None else stored.unionByName(rows),
                                 [self.key], version_col)
         self.replace_buckets(merged, touched, version)
 
+    def upsert_copies(self, rows: DataFrame, version: int,
+                      touched: Sequence[int] | None = None) -> None:
+        """Add ``rows`` whose repeats are identical copies (a hash de-duplication)."""
+        touched = self.touched(rows) if touched is None else list(touched)
+        if not touched:
+            return
+        rows = rows.select(*self.schema.names)
+        stored = self.read(touched) if set(touched) & set(self.manifest()) else None
+        merged = (rows if stored is None else stored.unionByName(rows)).distinct()
+        self.replace_buckets(merged, touched, version)
+
     def replace_buckets(self, rows: DataFrame, buckets: Sequence[int], version: int) -> None:
         """Make ``rows`` the whole contents of ``buckets`` as ``version``.
 
@@ -119,4 +139,6 @@ class BucketedTable:
                 f"{self.root}/version={version}/bucket={b}")
         record = self.spark.createDataFrame([(sorted(set(buckets)),)], _COMMIT_SCHEMA)
         record.write.mode("overwrite").parquet(f"{self.root}/_commits/version={version}")
+        if self._manifest is not None:
+            self._manifest.update({b: version for b in buckets})
 

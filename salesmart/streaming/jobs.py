@@ -141,10 +141,11 @@ class OrderLineState:
         """Store a micro-batch; returns the order buckets it touched."""
         new_orders = batch.where(F.col("kind") == "order").select(*ORDER_STATE.names)
         new_lines = batch.where(F.col("kind") == "line").select(*LINE_STATE.names)
-        touched = sorted(set(self.orders.touched(new_orders)) | set(self.lines.touched(new_lines)))
-        self.orders.upsert_latest(new_orders, "modified_at", version)
-        self.lines.upsert_latest(new_lines, "modified_at", version)
-        return touched
+        order_buckets = self.orders.touched(new_orders)
+        line_buckets = self.lines.touched(new_lines)
+        self.orders.upsert_latest(new_orders, "modified_at", version, order_buckets)
+        self.lines.upsert_copies(new_lines, version, line_buckets)
+        return sorted(set(order_buckets) | set(line_buckets))
 
     def bucket_id(self):
         return F.floor(F.col("order_id") / F.lit(self.width)).cast("long")
@@ -178,7 +179,9 @@ def stream_daily_order_value(order_feed: DataFrame, line_feed: DataFrame, root:
     def step(batch: DataFrame, batch_id: int) -> None:
         if partial.is_committed(batch_id):
             return
+        batch = batch.persist()
         touched = state.fold(batch, batch_id)
+        batch.unpersist()
         if not touched:
             return
         orders = state.orders.read(touched)
@@ -220,7 +223,9 @@ def stream_quarantine_order_lines(order_feed: DataFrame, line_feed: DataFrame,
     def step(batch: DataFrame, batch_id: int) -> None:
         if held.is_committed(batch_id):
             return
+        batch = batch.persist()
         touched = state.fold(batch, batch_id)
+        batch.unpersist()
         if not touched:
             return
         checked = quality.line_checks(state.lines.read(touched), state.orders.read(touched),
