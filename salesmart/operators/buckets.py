@@ -125,10 +125,11 @@ class BucketedTable:
 
         Buckets listed but absent from ``rows`` become empty.
         """
-        # a bucket spans a bounded key range, so one task per bucket writes a
-        # bounded amount of data
+        # range-partitioning on (bucket, key) keeps each task's buckets
+        # contiguous, so files stay few, and splits a bucket that one hot
+        # bucket key (say, an order holding a third of all lines) has filled
         (rows.select(*self.schema.names).withColumn("bucket", self.bucket_of())
-         .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .repartitionByRange("bucket", self.key).write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/version={version}"))
         written = self.spark.read.schema(T.StructType(
             self.schema.fields + [T.StructField("bucket", T.LongType())])).parquet(
