@@ -11,7 +11,7 @@ from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.plans import quality, tables
-from salesmart.streaming.feeds import read_feed, run_available, use_disk_state
+from salesmart.streaming.feeds import run_available, use_disk_state
 
 
 def _once_per_batch(store: SnapshotStore, step):
