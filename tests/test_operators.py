@@ -139,3 +139,16 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir, small
         b: v for b, v in before.items() if b != 50400 // 200}
     expected = inputs.current_orders(feed.where(F.col("order_id") < 50600))
     assert sorted(map(tuple, table.read().collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_hot_order_is_split_across_range_partitions(spark):
+    hot = [(7, i) for i in range(3000)]  # one order holding a third of all lines
+    rest = [(i % 2000 + 100, 10_000 + i) for i in range(6000)]
+    df = spark.createDataFrame(hot + rest, "order_id long, line_id long")
+    sizes = [r[1] for r in df.repartitionByRange(8, "order_id", "line_id")
+             .groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 2 * (len(hot) + len(rest)) / 8
+    keyed = with_dense_keys(df, ["order_id", "line_id"], "k").collect()
+    ordered = sorted(hot + rest)
+    assert {(r.order_id, r.line_id): r.k for r in keyed} == {
+        pair: i + 1 for i, pair in enumerate(ordered)}
