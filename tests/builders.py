@@ -1,5 +1,7 @@
 """Small hand-built source tables with the declared schemas; unset columns are null."""
 
+# Names, ids, amounts and dates in these rows are made up for the tests.
+
 import datetime as dt
 from decimal import Decimal
 

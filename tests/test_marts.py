@@ -1,5 +1,7 @@
 """Mart audits on staged rows with planted faults."""
 
+# Names, ids, amounts and dates in these rows are made up for the tests.
+
 import datetime as dt
 import os
 

@@ -1,5 +1,7 @@
 """Report and routine rules on small tables built by the tests, with odd rows."""
 
+# Names, ids, amounts and dates in these rows are made up for the tests.
+
 from decimal import Decimal
 
 from salesmart.plans import loads, reports, routines
