@@ -20,6 +20,7 @@ visible once committed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,17 +75,22 @@ def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
     def src(table: str) -> DataFrame:
         return read_source(spark, source_dir, table)
 
-    orders = streams.stream_current_orders(
-        feed("order_headers"), tables.current_orders_table(spark, state.path("current_orders")),
-        state.checkpoint("order_headers"))
-    lines = _append_distinct(feed("order_lines"), ["line_id"], state.path("distinct_lines"),
-                             state.checkpoint("order_lines"))
-    sales = _append_distinct(feed("book_sales"),
-                             ["store_id", "ord_num", "title_id", "ord_date", "qty"],
-                             state.path("distinct_sales"), state.checkpoint("book_sales"))
     titles = loads.load_titles(src("titles"))
-    patched = streams.stream_title_patches(feed("title_patches"), titles,
-                                           state.store("titles"), state.checkpoint("patches"))
+    # the four feeds are independent; their streams run side by side
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        orders_run = pool.submit(
+            streams.stream_current_orders, feed("order_headers"),
+            tables.current_orders_table(spark, state.path("current_orders")),
+            state.checkpoint("order_headers"))
+        lines_run = pool.submit(_append_distinct, feed("order_lines"), ["line_id"],
+                                state.path("distinct_lines"), state.checkpoint("order_lines"))
+        sales_run = pool.submit(_append_distinct, feed("book_sales"),
+                                ["store_id", "ord_num", "title_id", "ord_date", "qty"],
+                                state.path("distinct_sales"), state.checkpoint("book_sales"))
+        patches_run = pool.submit(streams.stream_title_patches, feed("title_patches"), titles,
+                                  state.store("titles"), state.checkpoint("patches"))
+        orders, lines = orders_run.result(), lines_run.result()
+        sales, patched = sales_run.result(), patches_run.result()
     patched = patched if patched is not None else titles
 
     run = state.store("runs")
