@@ -118,10 +118,13 @@ def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
     books = marts.books_rules(loads.load_employees(people), patched,
                               loads.load_stores(src("stores")), loads.load_store_sales(sales))
 
-    results = []
-    for name, rules in (("territory", territory), ("seller", seller), ("books", books)):
-        counts = marts.build_mart(state.store(f"mart_{name}"), rules)
-        results.append(counts.select(F.lit(name).alias("mart"), "*"))
+    # the three marts share no tables, so they are built side by side
+    builds = (("territory", territory), ("seller", seller), ("books", books))
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        running = [(name, pool.submit(marts.build_mart, state.store(f"mart_{name}"), rules))
+                   for name, rules in builds]
+        results = [done.result().select(F.lit(name).alias("mart"), "*")
+                   for name, done in running]
     summary = reduce(lambda a, b: a.unionByName(b), results)
     run.write({"summary": summary}, run_no, note=run_name)
     return run.read("summary", run_no)
