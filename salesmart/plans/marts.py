@@ -16,6 +16,7 @@ after a stop rewrites the same version without duplicates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -104,6 +105,18 @@ def read_mart_table(store: SnapshotStore, table: str, status: str = PUBLISHED,
     return rows.drop("reason") if status == PUBLISHED else rows
 
 
+def dependency_waves(tables: Sequence[TableRules]) -> list[list[TableRules]]:
+    """Group tables so that every table's parents sit in an earlier group."""
+    wave_of: dict[str, int] = {}
+    for rules in tables:
+        parents = [wave_of[ref.parent] for ref in rules.references]
+        wave_of[rules.name] = 1 + max(parents) if parents else 0
+    waves: list[list[TableRules]] = [[] for _ in range(max(wave_of.values()) + 1)]
+    for rules in tables:
+        waves[wave_of[rules.name]].append(rules)
+    return waves
+
+
 def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     """Check, quarantine and publish the tables (given parents first) under one version.
 
@@ -119,7 +132,8 @@ def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     spark = tables[0].staged.sparkSession
     version = store.next_version()
     published: dict[str, DataFrame] = {}
-    for rules in tables:
+
+    def write_checked(rules: TableRules) -> DataFrame:
         checked = check_rows(rules, published)
         staged = checked.select(
             *rules.staged.columns,
@@ -129,8 +143,15 @@ def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
         path = store.table_path(rules.name, version)
         staged.write.mode("overwrite").partitionBy("status").parquet(path)
         written = spark.read.schema(staged.schema).parquet(path)
-        published[rules.name] = written.where(F.col("status") == PUBLISHED) \
-            .drop("status", "reason")
+        return written.where(F.col("status") == PUBLISHED).drop("status", "reason")
+
+    # tables of one wave reference only tables of earlier waves, so each wave
+    # is checked and written side by side, parents always before children
+    for wave in dependency_waves(tables):
+        with ThreadPoolExecutor(max_workers=len(wave)) as pool:
+            done = {rules.name: pool.submit(write_checked, rules) for rules in wave}
+            for name, result in done.items():
+                published[name] = result.result()
     store.commit(version, [t.name for t in tables], note="build")
     counts = []
     for rules in tables:
