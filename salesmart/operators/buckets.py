@@ -125,11 +125,13 @@ class BucketedTable:
 
         Buckets listed but absent from ``rows`` become empty.
         """
-        # range-partitioning on (bucket, key) keeps each task's buckets
-        # contiguous, so files stay few, and splits a bucket that one hot
-        # bucket key (say, an order holding a third of all lines) has filled
+        # no extra shuffle: the rows arrive from a hash shuffle on the key (or
+        # a join that adaptive execution splits when skewed), so a bucket that
+        # one hot bucket key has filled (say, an order holding a third of all
+        # lines) is already spread over many tasks; sorting each task's rows by
+        # bucket keeps one open file per task at a time
         (rows.select(*self.schema.names).withColumn("bucket", self.bucket_of())
-         .repartitionByRange("bucket", self.key).write.mode("overwrite").partitionBy("bucket")
+         .sortWithinPartitions("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/version={version}"))
         written = self.spark.read.schema(T.StructType(
             self.schema.fields + [T.StructField("bucket", T.LongType())])).parquet(
