@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.mixing import mix_sources
+from salesmart.llm.neighbours import link_vectors
 from salesmart.llm.packing import pack_examples
+from salesmart.llm.search import nearest_vectors
 from salesmart.llm.sharding import assign_shards
 from salesmart.llm.tokencount import token_count
 
@@ -50,3 +52,13 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return pack_examples(read(spark, source_dir, "documents"), ranks).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
+
+
+def link_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings with the same label."""
+    return link_vectors(read(spark, source_dir, "embeddings"))
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, searched among all."""
+    return nearest_vectors(read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
