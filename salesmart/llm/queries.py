@@ -7,9 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.llm.common import fold
+from salesmart.llm.duplicates import duplicate_groups
+from salesmart.llm.language import identify_languages
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.neighbours import link_vectors
 from salesmart.llm.packing import pack_examples
+from salesmart.llm.quality import score_quality
 from salesmart.llm.search import nearest_vectors
 from salesmart.llm.sharding import assign_shards
 from salesmart.llm.tokencount import token_count
@@ -62,3 +66,33 @@ def link_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, searched among all."""
     return nearest_vectors(read(spark, source_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def group_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share 85% or more of their five-word shingles."""
+    return duplicate_groups(read(spark, source_dir, "documents"))
+
+
+def _labelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that models may learn from: those outside the held-out fifth."""
+    return read(spark, source_dir, "documents").where(fold(F.col("doc_id")) != 0)
+
+
+def identify_document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, with its share of the text."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    found = identify_languages(docs, _labelled(spark, source_dir))
+    share = F.coalesce(F.element_at("languages", F.col("lang_pred")), F.lit(0.0))
+    return found.select("doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "lang_pred",
+                        F.least(share, F.lit(1.0)).alias("score"))
+
+
+def score_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document as a score and a decision."""
+    labels = read(spark, source_dir, "labels").select("doc_id", "quality")
+    labelled = _labelled(spark, source_dir).select("doc_id", "text").join(labels, "doc_id")
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    score = F.col("quality_score")
+    return score_quality(docs, labelled).select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"),
+        (score >= 0.3).cast("int").alias("predicted"))
