@@ -24,35 +24,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import stored
-from salesmart.llm.shingles import REGISTERS, agreement, registers, shingle_set
+from salesmart.llm.shingles import agreement, band_keys, registers, shingle_set
 from salesmart.operators.graph import connected_components
 
-BAND_REGISTERS = 7
-BANDS = REGISTERS // BAND_REGISTERS
 TILE_ROWS = 1024
 DEVIATIONS = 6  # a pair is ruled out when its estimate is so many standard deviations too low
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the shingle set, and the registers."""
+    """doc_id, n_shingles, a 128-bit key of the shingle set, its registers and band keys."""
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
+            kept = [registers(s) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "sketch": [registers(s).tobytes() if len(s) else None for s in sets]})
+                "sketch": [None if r is None else r.tobytes() for r in kept],
+                "bands": [None if r is None else band_keys(r) for r in kept]})
     return docs.select("doc_id", "text").mapInPandas(
-        made, "doc_id long, n_shingles long, set_key binary, sketch binary")
+        made, "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>")
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
     """(id, component) of documents that meet another in some band."""
-    width = 2 * BAND_REGISTERS
-    bands = (sets.select("id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("n"))
-             .select("id", "n", F.expr(f"substring(sketch, n * {width} + 1, {width})").alias("part"))
-             .where(F.col("part") != F.lit(bytes(width)))
-             .select("id", F.xxhash64("n", "part").alias("band")))
+    bands = sets.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     met = bands.join(shared.where("low < high"), "band").select("id", F.col("low").alias("with"))
     return connected_components(met, "id", "with")
@@ -152,7 +148,7 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.min("doc_id").alias("id"))
     sets = stored(every.join(firsts.withColumnRenamed("set_key", "_key"),
                              (F.col("set_key") == F.col("_key")) & (F.col("doc_id") == F.col("id")))
-                  .dropDuplicates(["id", "set_key"]).select("id", "set_key", "sketch"), "duplicates")
+                  .dropDuplicates(["id", "set_key"]).select("id", "set_key", "sketch", "bands"), "duplicates")
     threshold = percent / 100
     groups = candidate_groups(sets)
     members = stored(sets.join(groups, "id").select("id", "component", "sketch"), "duplicates")

@@ -64,6 +64,29 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+BAND_REGISTERS = 7
+BANDS = REGISTERS // BAND_REGISTERS
+_DRAWS = np.random.default_rng(0)
+_LENDERS = _DRAWS.integers(0, REGISTERS, (512, REGISTERS))
+_FACTORS = _DRAWS.integers(0, 1 << 63, (BANDS, BAND_REGISTERS), dtype="u8") * np.uint64(2) + np.uint64(1)
+
+
+def band_keys(sketch: np.ndarray) -> np.ndarray:
+    """One key for each band of registers.
+
+    An empty register borrows from another one, which a fixed series of draws picks, so
+    a short text's bands are as selective as a long one's.
+    """
+    full = sketch.copy()
+    for lenders in _LENDERS:
+        empty = np.flatnonzero(full == 0)
+        if not len(empty):
+            break
+        full[empty] = sketch[lenders[empty]]
+    parts = full[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS).astype("u8")
+    return _mixed((parts * _FACTORS).sum(axis=1) + np.arange(BANDS, dtype="u8")).view("i8")
+
+
 #: Chance that registers of unrelated minima agree: about a third in the exponent, then the mantissa.
 COLLISION = 1 / 3 / (1 << MANTISSA_BITS)
 

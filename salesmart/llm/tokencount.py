@@ -139,7 +139,9 @@ class TokenTransducer:
         return self._units(head) + (count or 0) + self._units(tail)
 
 
-transducer = cache(TokenTransducer)
+@cache
+def transducer(model_file: str) -> TokenTransducer:
+    return TokenTransducer(model_file)
 
 
 def token_count(text: Column, model_file: str) -> Column:
