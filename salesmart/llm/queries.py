@@ -14,6 +14,7 @@ from salesmart.llm.mixing import mix_sources
 from salesmart.llm.neighbours import link_vectors
 from salesmart.llm.packing import pack_examples
 from salesmart.llm.quality import score_quality
+from salesmart.llm.scoring import score_texts
 from salesmart.llm.search import nearest_vectors
 from salesmart.llm.sharding import assign_shards
 from salesmart.llm.tokencount import token_count
@@ -96,3 +97,10 @@ def score_document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_quality(docs, labelled).select(
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), score.alias("score"),
         (score >= 0.3).cast("int").alias("predicted"))
+
+
+def score_document_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model of four fifths of them."""
+    return (score_texts(read(spark, source_dir, "documents"), fold(F.col("doc_id")) != 1)
+            .select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
+                    "train_tokens", "base_score", "score"))
