@@ -8,9 +8,9 @@ the collision-corrected Jaccard estimate decides which pairs are worth
 reading texts for, and links are confirmed on the full sets.
 
 Equal sets are handled once for all their copies. A group of thousands of near copies
-is never expanded into pairs: first only the pairs of a maximum spanning forest by estimate
-are confirmed, which joins most of the group; then the pairs that remain between
-different components and could still be links.
+is never expanded into pairs: it is compared in tiles of bounded size, best estimates first,
+and a pair is confirmed only while its documents are still apart. A tile returns just the
+links that joined something.
 """
 
 from __future__ import annotations
@@ -32,18 +32,16 @@ DEVIATIONS = 6  # a pair is ruled out when its estimate is so many standard devi
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the shingle set, its registers and band keys."""
+    """doc_id, n_shingles, a 128-bit key of the shingle set, and the band keys of its registers."""
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t) for t in batch["text"]]
-            kept = [registers(s) if len(s) else None for s in sets]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                 "set_key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "sketch": [None if r is None else r.tobytes() for r in kept],
-                "bands": [None if r is None else band_keys(r) for r in kept]})
+                "bands": [band_keys(registers(s)) if len(s) else None for s in sets]})
     return docs.select("doc_id", "text").mapInPandas(
-        made, "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>")
+        made, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
@@ -54,12 +52,8 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     return connected_components(met, "id", "with")
 
 
-def compare_groups(members: DataFrame, threshold: float, forest: bool) -> DataFrame:
-    """Pairs (a, b) of one group and different ``label`` that may reach the threshold.
-
-    With ``forest`` only those of a maximum spanning forest in each tile, which together
-    hold one of the whole group.
-    """
+def link_groups(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect, within each group, everything that its links connect."""
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("blocks"))
     bins = -(-members.count() // TILE_ROWS) or 1
     tiles = (members.join(sizes, "component")
@@ -68,69 +62,58 @@ def compare_groups(members: DataFrame, threshold: float, forest: bool) -> DataFr
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
              .withColumn("bin", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bins)))
                          .otherwise(F.xxhash64("component", "low", "high")))
-             .select("bin", "component", "low", "high", "block", "id", "label", "sketch"))
+             .select("bin", "component", "low", "high", "block", "id", "shingles"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.zeros((0, 2), "i8")]
-        for (_, low, high), tile in rows.groupby(["component", "low", "high"]):
-            if tile["label"].nunique() > 1:
-                found.append(tile_pairs(tile.sort_values("id"), low, high, threshold, forest))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+        found = [tile_links(tile, low, high, percent) for (_, low, high), tile
+                 in rows.groupby(["component", "low", "high"]) if len(tile) > 1]
+        return pd.DataFrame([link for links in found for link in links],
+                            columns=["a", "b"], dtype="i8")
     return tiles.groupBy("bin").applyInPandas(compare, "a long, b long")
 
 
-def tile_pairs(tile: pd.DataFrame, low: int, high: int, threshold: float,
-               forest: bool) -> np.ndarray:
-    ids, labels = tile["id"].to_numpy(), tile["label"].to_numpy()
-    sketch = np.stack([np.frombuffer(s, "u2") for s in tile["sketch"]])
+def tile_links(tile: pd.DataFrame, low: int, high: int, percent: int) -> list[tuple[int, int]]:
+    """Confirmed links of one tile, best estimate first, as far as they join parts."""
+    ids, sets = tile["id"].to_numpy(), [np.frombuffer(s, "u8") for s in tile["shingles"]]
+    sketch, size = np.stack([registers(s) for s in sets]), np.array([len(s) for s in sets])
     rows, cols = (np.flatnonzero(tile["block"] == side) for side in (low, high))
     estimate, used = agreement(sketch[rows], sketch[cols])
-    can = estimate >= threshold - DEVIATIONS * np.sqrt(threshold * (1 - threshold) / used)
-    can &= labels[rows][:, None] != labels[cols]
+    least = percent / 100
+    can = estimate >= least - DEVIATIONS * np.sqrt(least * (1 - least) / used)
+    can &= 100 * np.minimum.outer(size[rows], size[cols]) >= percent * np.maximum.outer(
+        size[rows], size[cols])
     if low == high:
         can &= rows[:, None] < cols
     i, j = np.nonzero(can)
     order = np.argsort(-estimate[i, j], kind="stable")
     i, j = rows[i[order]], cols[j[order]]
-    if forest:
-        kept = spanning(len(ids), i, j)
-        i, j = i[kept], j[kept]
-    return np.column_stack([np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])])
-
-
-def spanning(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Which of the pairs, best first, join two parts that were apart until then."""
-    part, kept = np.arange(n), []
+    part, links = np.arange(len(ids)), []
     for start in range(0, len(i), 4096):
         own = slice(start, start + 4096)
-        while len(apart := np.flatnonzero(part[i[own]] != part[j[own]])):
-            kept.append(start + int(apart[0]))
-            part[part == part[j[kept[-1]]]] = part[i[kept[-1]]]
-    return np.array(kept, "i8")
+        apart = np.flatnonzero(part[i[own]] != part[j[own]]) + start
+        for x, y in zip(i[apart].tolist(), j[apart].tolist()):
+            if part[x] != part[y] and linked(sets[x], sets[y], percent):
+                part[part == part[y]] = part[x]
+                links.append((int(min(ids[x], ids[y])), int(max(ids[x], ids[y]))))
+    return links
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
+def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets reach the Jaccard similarity exactly."""
+    place = np.minimum(np.searchsorted(a, b), len(a) - 1)
+    both = int((a[place] == b).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def shingles_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The members with their full shingle sets, made anew from the texts."""
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["doc_id"],
+            yield pd.DataFrame({"id": batch["id"], "component": batch["component"],
                                 "shingles": [shingle_set(t).tobytes() for t in batch["text"]]})
-
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, "u8"), np.frombuffer(y, "u8")
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.loc[linked, ["a", "b"]]
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-            .mapInPandas(hashed, "id long, shingles binary"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInPandas(check, "a long, b long"))
+    return (docs.select(F.col("doc_id").alias("id"), "text").join(members, "id")
+            .select("id", "component", "text")
+            .mapInPandas(hashed, "id long, component long, shingles binary"))
 
 
 def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -148,19 +131,11 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.min("doc_id").alias("id"))
     sets = stored(every.join(firsts.withColumnRenamed("set_key", "_key"),
                              (F.col("set_key") == F.col("_key")) & (F.col("doc_id") == F.col("id")))
-                  .dropDuplicates(["id", "set_key"]).select("id", "set_key", "sketch", "bands"), "duplicates")
-    threshold = percent / 100
-    groups = candidate_groups(sets)
-    members = stored(sets.join(groups, "id").select("id", "component", "sketch"), "duplicates")
-
-    likely = stored(compare_groups(members.withColumn("label", F.col("id")), threshold, True)
-                    .distinct(), "duplicates")
-    links = stored(confirmed(likely, docs, percent), "duplicates")
-    labels = _labels(links)
-    joined = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-    rest = stored(compare_groups(joined, threshold, False).distinct()
-                  .join(likely, ["a", "b"], "left_anti"), "duplicates")
-    labels = _labels(links.unionByName(confirmed(rest, docs, percent)))
+                  .dropDuplicates(["id", "set_key"]).select("id", "set_key", "bands"), "duplicates")
+    members = stored(shingles_of(docs, candidate_groups(sets)), "duplicates")
+    links = stored(link_groups(members, percent), "duplicates")
+    edges = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("with"))
+    labels = connected_components(edges, "id", "with").withColumnRenamed("component", "label")
 
     of_set = (sets.join(labels, "id", "left")
               .select("set_key", F.coalesce("label", "id").alias("component_id")))
@@ -169,9 +144,3 @@ def duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
                     .alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
-
-
-def _labels(links: DataFrame) -> DataFrame:
-    """(id, label): the smallest id that the links reach."""
-    edges = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("with"))
-    return connected_components(edges, "id", "with").withColumnRenamed("component", "label")
