@@ -44,33 +44,31 @@ class EliasFano:
         unary = np.zeros((int(ones[-1]) if n else 0) // 64 * 64 + 128, "u1")
         unary[ones] = 1
         self.high = mapped(np.packbits(unary, bitorder="little").view("<u8"))
-        self.zeros = np.concatenate([[0], np.cumsum(64 - np.bitwise_count(self.high).astype("i8"))])
+        ones = np.bitwise_count(self.high).astype("i8")
+        self.ones, self.zeros = (np.concatenate([[0], np.cumsum(c)]) for c in (ones, 64 - ones))
+
+    def place(self, nth: np.ndarray, bit: int) -> np.ndarray:
+        """Place of the nth (from 1) one or zero among the high bits."""
+        before = self.ones if bit else self.zeros
+        word = np.searchsorted(before, nth) - 1
+        bits = self.high[word] if bit else ~self.high[word]
+        left, inside = nth - before[word], np.zeros(len(nth), "u8")
+        for width in (32, 16, 8, 4, 2, 1):  # by halves of the word
+            count = np.bitwise_count((bits >> inside) & np.uint64((1 << width) - 1))
+            beyond = left > count
+            left = left - count * beyond
+            inside += beyond * np.uint64(width)
+        return word * 64 + inside.astype("i8")
 
     def bucket_start(self, high: np.ndarray) -> np.ndarray:
         """How many values have smaller high bits: the ones before the zero that ends them."""
-        out = np.zeros(len(high), "i8")
-        ask = (high > 0) & (high <= self.zeros[-1])
-        out[high > self.zeros[-1]] = self.n
-        nth = high[ask]
-        word = np.searchsorted(self.zeros, nth) - 1
-        left, free, place = nth - self.zeros[word], ~self.high[word], np.zeros(len(nth), "u8")
-        for width in (32, 16, 8, 4, 2, 1):  # find the zero inside its word by halves
-            part = (free >> place) & np.uint64((1 << width) - 1)
-            count = np.bitwise_count(part).astype("i8")
-            beyond = left > count
-            left -= np.where(beyond, count, 0)
-            place += np.where(beyond, width, 0).astype("u8")
-        out[ask] = word * 64 + place.astype("i8") + 1 - nth
-        return np.minimum(out, self.n)
+        nth = np.clip(high, 1, self.zeros[-1])
+        return np.where(high > 0, np.minimum(self.place(nth, 0) + 1 - nth, self.n), 0)
 
     def __getitem__(self, index: np.ndarray) -> np.ndarray:
-        """The values at some indices: the one with number i is i zeros short of its place."""
-        low, high = np.zeros(len(index), "i8"), np.full(len(index), self.zeros[-1] + 1)
-        while (high - low > 1).any():
-            middle = (low + high) // 2
-            before = self.bucket_start(middle) <= index
-            low, high = np.where(before, middle, low), np.where(before, high, middle)
-        return (low.astype("u8") << self.bits) | self.low[index]
+        """The values at some indices."""
+        high = (self.place(index + 1, 1) - index).astype("u8")
+        return (high << self.bits) | self.low[index]
 
     def successor(self, wanted: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Index of ``wanted`` between ``at`` and ``end``; -1 where it isn't there."""
