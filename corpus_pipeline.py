@@ -13,12 +13,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import stored
 from salesmart.llm.duplicates import duplicate_groups
 from salesmart.llm.language import identify_languages
 from salesmart.llm.mixing import mix_sources, mixed_documents
 from salesmart.llm.packing import pack_examples
 from salesmart.llm.quality import score_quality
+from salesmart.session import stored
 
 LEAST_QUALITY = 0.3
 LEAST_SHARE = 0.5

@@ -8,8 +8,6 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.session import new_work_dir
-
 #: A word is a run of anything but a blank, tab, line feed, vertical tab, form feed or return.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -29,15 +27,12 @@ def fold(doc_id: Column, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once below the shared checkpoint folder and read it back.
-
-    Later steps then see the same rows however often they are computed, also
-    after an executor is lost, and the work before is done once.
-    """
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def bounded_sample(rows: DataFrame, key: str, size: int, *columns: str) -> list:
+    """At most ``size`` rows, chosen by a hash of their key, to fit a model on."""
+    share = size / max(rows.count(), 1)
+    place = F.pmod(F.xxhash64(key), F.lit(1 << 30))
+    return (rows.where(place < int(min(1.0, 1.2 * share) * (1 << 30)) + 1)
+            .orderBy(place, key).limit(size).select(*columns).collect())
 
 
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

@@ -23,9 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import stored
 from salesmart.llm.shingles import agreement, band_keys, registers, shingle_set
 from salesmart.operators.graph import connected_components
+from salesmart.session import stored
 
 TILE_ROWS = 1024
 DEVIATIONS = 6  # a pair is ruled out when its estimate is so many standard deviations too low

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.common import bounded_sample
+
 SAMPLE = 4000
 UNDETERMINED = "und"
 KEPT_WORDS = 200_000
@@ -84,12 +86,10 @@ class LanguageModel:
         chosen = [int((n @ scores).argmax())]
         best, share = fitted(chosen)
         cost = penalty * np.log(n.sum() + 1)
-        while True:
-            # No share of language k can add more than the words that it explains better do.
-            most = n @ np.maximum(scores - scores[:, chosen].max(axis=1, keepdims=True), 0)
-            tried = [(fitted([*chosen, k]), k) for k in np.flatnonzero(
-                most + n.sum() * np.log(len(chosen)) > cost) if k not in chosen]
-            (gain, shares), k = max(tried, key=lambda t: t[0][0], default=((best, share), 0))
+        most, _ = fitted(list(range(len(self.languages))))  # no choice of languages does better
+        while len(chosen) < len(self.languages) and most - best > cost:
+            tried = [(fitted([*chosen, k]), k) for k in range(len(self.languages)) if k not in chosen]
+            (gain, shares), k = max(tried, key=lambda t: t[0][0])
             if gain - best <= cost:
                 break
             chosen, best, share = [*chosen, k], gain, shares
@@ -120,8 +120,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPL
     A text that is null or has no letter has no languages and is ``und``, and so is every
     text if nothing is labelled. Of equal proportions the language chosen first leads.
     """
-    rows = (labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "lang").collect())
+    usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
+    rows = bounded_sample(usable, "doc_id", sample, "text", "lang")
     fitted = fit_languages([r["text"] for r in rows], [r["lang"] for r in rows])
 
     @F.pandas_udf("languages map<string,double>, lang_pred string")

@@ -21,7 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import literal_table, stored, word_count
+from salesmart.llm.common import literal_table, word_count
+from salesmart.session import stored
 
 MAX_REPEATS = 3
 

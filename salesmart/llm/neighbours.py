@@ -18,9 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import stored
 from salesmart.llm.vectors import matrix, usable, vector_sample
 from salesmart.operators.graph import connected_components
+from salesmart.session import stored
 
 TILE_ROWS = 1536
 BASIS_SAMPLE = 4096

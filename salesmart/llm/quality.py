@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.common import bounded_sample
+
 SAMPLE = 3000
 CHAIN_LINES = 12
 CHUNK_BYTES = 4 << 20
@@ -130,8 +132,8 @@ def score_quality(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) ->
     text or label teach nothing. A null text counts as an empty line; without any
     labels every score is 0.5. Equal texts get equal scores.
     """
-    rows = (labelled.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1))
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("text", "quality").collect())
+    usable = labelled.where(F.col("text").isNotNull() & F.col("quality").isin(0, 1))
+    rows = bounded_sample(usable, "doc_id", sample, "text", "quality")
     field = fit_lines([r["text"] for r in rows], [int(r["quality"]) for r in rows])
 
     @F.pandas_udf("double")

@@ -21,8 +21,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import literal_table, stored
+from salesmart.llm.common import literal_table
 from salesmart.llm.vectors import matrix, usable, vector_sample
+from salesmart.session import stored
 
 SAMPLE = 8192
 BLOCK_ROWS = 8192

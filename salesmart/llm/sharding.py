@@ -22,7 +22,8 @@ from collections import deque
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import literal_table, stored
+from salesmart.llm.common import literal_table
+from salesmart.session import stored
 
 
 def ring_nodes(n_shards: int, virtual_nodes: int, ring_points: int) -> list[tuple[int, int]]:

@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.common import bounded_sample
+
 
 def usable(vector: Column) -> Column:
     """True for vectors with finite components only, at least one of them not zero."""
@@ -15,8 +17,7 @@ def usable(vector: Column) -> Column:
 
 def vector_sample(rows: DataFrame, key: str, vector: str, size: int) -> np.ndarray:
     """At most ``size`` vectors, chosen by a hash of their key, to fit an index or a basis on."""
-    chosen = rows.orderBy(F.xxhash64(key), key).limit(size).select(vector).collect()
-    return np.array([r[0] for r in chosen], "f8")
+    return np.array([r[0] for r in bounded_sample(rows, key, size, vector)], "f8")
 
 
 def matrix(column) -> np.ndarray:
