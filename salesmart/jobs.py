@@ -339,8 +339,7 @@ def write_product_search_layout(spark: SparkSession, source_dir: str) -> DataFra
     store.write({"products": products}, store.next_version())
     return tables.write_sorted_copy(store.read("products"),
                                     f"{store.root}/products_by_code",
-                                    ["product_number", "name"],
-                                    search_cols=["product_number", "name"])
+                                    ["product_number", "name"])
 
 
 def write_title_search_layout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -349,7 +348,7 @@ def write_title_search_layout(spark: SparkSession, source_dir: str) -> DataFrame
     titles = load_titles(spark, source_dir)
     store.write({"titles": titles}, store.next_version())
     return tables.write_sorted_copy(store.read("titles"), f"{store.root}/titles_by_title",
-                                    ["title"], search_cols=["title"])
+                                    ["title"])
 
 
 def write_order_lines_by_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -81,13 +81,11 @@ class BucketedTable:
         commits = self._commits()
         return commits is not None and commits.where(F.col("version") == version).count() > 0
 
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """The current rows, optionally of some buckets only."""
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, optionally of some buckets only; none before the first commit."""
         manifest = self.manifest()
         wanted = manifest if buckets is None else {b: manifest[b] for b in buckets
                                                     if b in manifest}
-        if buckets is None and not manifest:
-            return None
         paths = [f"{self.root}/version={v}/bucket={b}" for b, v in sorted(wanted.items())]
         if not paths:
             return self.spark.createDataFrame([], self.schema)

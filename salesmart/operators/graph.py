@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from salesmart.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, member_col: str, group_col: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, member_col: str, group_col: str) -> DataFrame:
     """Return member, component (smallest member id of its component).
 
     ``edges`` holds one row per (member, group) membership.
@@ -33,7 +32,8 @@ def connected_components(edges: DataFrame, member_col: str, group_col: str,
              .where(F.col("m").isNotNull() & F.col("g").isNotNull())
              .distinct().checkpoint())
     labels = edges.select("m").distinct().withColumn("label", F.col("m")).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         group_label = (edges.join(labels, "m")
                        .groupBy("g").agg(F.min("label").alias("glabel")))
         via_groups = (edges.join(group_label, "g")
@@ -45,10 +45,6 @@ def connected_components(edges: DataFrame, member_col: str, group_col: str,
                   .select("m", F.least("label", F.coalesce("plabel", "label")).alias("label"))
                   .checkpoint())
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "m")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+                   .where(F.col("label") != F.col("old")).limit(1).count() > 0)
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("m").alias(member_col), F.col("label").alias("component"))

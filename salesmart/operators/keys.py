@@ -3,9 +3,10 @@
 A global ``row_number()`` pulls every row into one task. Instead the rows are
 range-partitioned on the (unique) ordering columns and sorted within each
 partition; ``monotonically_increasing_id`` then encodes the partition number
-and the position inside it. The per-partition row counts (one small row per
-partition) give each partition its starting offset, and the offsets table is
-broadcast back. Numbering is 1, 2, 3 ... in the ordering columns' order,
+and the position inside it. These rows are stored once, because range bounds are
+sampled and a second computation could cut the partitions elsewhere. The
+per-partition row counts (one small row per partition) give each partition its
+starting offset, and the offsets table is broadcast back. Numbering is 1, 2, 3 ... in the ordering columns' order,
 whatever the partitioning, because the ordering columns are unique.
 """
 
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import stored
+
 _POSITION_BITS = 33
 
 
@@ -27,9 +30,9 @@ def with_dense_keys(df: DataFrame, order_cols: Sequence[str], key_col: str,
     one-value Column (for example the next key above a stored table).
     """
     order_cols = list(order_cols)
-    ranged = (df.repartitionByRange(*order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = stored(df.repartitionByRange(*order_cols)
+                    .sortWithinPartitions(*order_cols)
+                    .withColumn("_mid", F.monotonically_increasing_id()), "dense_keys")
     ranged = (ranged
               .withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
               .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POSITION_BITS)))

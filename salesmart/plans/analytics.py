@@ -99,12 +99,14 @@ def customer_rfm(current_orders: DataFrame, distinct_lines: DataFrame, people: D
                     F.col("frequency").cast("double").alias("frequency"), "monetary"))
 
 
-def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7,
+                      max_rounds: int = 300) -> DataFrame:
     """Cluster customers on log-scaled, standardised recency, frequency and value.
 
     The features are checkpointed once, since scaling, clustering and
     assignment each pass over them.
 
+    Clustering runs until the centres settle, or raises an error after ``max_rounds``.
     Segments are renumbered 0..k-1 by descending mean value of their members,
     so segment 0 is always the most valuable one.
     """
@@ -114,9 +116,13 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_log_{c}" for c in SEGMENT_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
-        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=20),
+        KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed,
+               maxIter=max_rounds),
     ])
-    clustered = pipeline.fit(logged).transform(logged)
+    fitted = pipeline.fit(logged)
+    if fitted.stages[-1].summary.numIter >= max_rounds:
+        raise RuntimeError(f"customer segments did not settle within {max_rounds} rounds")
+    clustered = fitted.transform(logged)
     ranks = (clustered.groupBy("_cluster").agg(F.avg("monetary").alias("_mean_value"))
              .withColumn("segment", F.row_number().over(Window.orderBy(F.desc("_mean_value"),
                                                                        "_cluster")) - 1))
@@ -149,9 +155,9 @@ def monthly_category_units(current_orders: DataFrame, distinct_lines: DataFrame,
 
 
 def forecast_monthly_units(history: DataFrame, horizon: int = 3,
-                           window_months: int = 24) -> DataFrame:
+                           window_months: int | None = None) -> DataFrame:
     """Forecast the next ``horizon`` months per category with a least-squares linear
-    trend fitted on the last ``window_months`` months of history.
+    trend fitted on the whole history, or on its last ``window_months`` months.
 
     The fit uses the built-in regression aggregates, one group per category.
     Forecasts below zero are clipped to zero.
@@ -159,7 +165,7 @@ def forecast_monthly_units(history: DataFrame, horizon: int = 3,
     last = history.agg(F.max("month")).scalar()
     recent = (history.withColumn("last_month", last)
               .withColumn("t", F.months_between("month", "last_month").cast("int"))
-              .where(F.col("t") > -window_months))
+              .where(F.lit(True) if window_months is None else F.col("t") > -window_months))
     fits = recent.groupBy("category_name").agg(
         F.regr_slope(F.col("units").cast("double"), F.col("t").cast("double")).alias("slope"),
         F.regr_intercept(F.col("units").cast("double"), F.col("t").cast("double"))

@@ -106,11 +106,9 @@ def append_lines_batch(store: SnapshotStore, lines: DataFrame, batch_name: str)
     """Append a batch of distinct lines with keys continuing above the largest stored key.
 
     The batch is numbered in order of (order_id, line_id). Stored rows are never
-    rewritten; a batch already committed is skipped, and lines already stored
-    are not added again.
+    rewritten, and lines already stored are not added again, so a batch may be
+    repeated after a stop, with or without further lines.
     """
-    if batch_name in store.committed_notes():
-        return
     stored = store.read_appended("order_lines")
     batch = lines
     start = 1

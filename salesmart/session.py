@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -35,13 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this folder is shared storage that every executor can reach,
     so lineage cuts and job outputs that must survive lost executors go there.
-    Where the session names no such folder (a local test run), one is set up
-    under the SQL warehouse folder and registered as the checkpoint folder.
+    Where a local session names no such folder, one is set up under the SQL
+    warehouse folder and registered as the checkpoint folder; elsewhere that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_salesmart_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
@@ -53,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/salesmart/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once below the shared checkpoint folder and read it back.
+
+    Later steps then see the same rows however often they are computed, also
+    after an executor is lost, and the work before is done once.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -138,13 +138,19 @@ class OrderLineState:
                                    bucket_key="order_id")
 
     def fold(self, batch: DataFrame, version: int) -> list[int]:
-        """Store a micro-batch; returns the order buckets it touched."""
+        """Store a micro-batch; returns the order buckets it touched.
+
+        A table that holds this version already, from a run that stopped later in the
+        batch, is left as it is: its files may be what the version refers to.
+        """
         new_orders = batch.where(F.col("kind") == "order").select(*ORDER_STATE.names)
         new_lines = batch.where(F.col("kind") == "line").select(*LINE_STATE.names)
         order_buckets = self.orders.touched(new_orders)
         line_buckets = self.lines.touched(new_lines)
-        self.orders.upsert_latest(new_orders, "modified_at", version, order_buckets)
-        self.lines.upsert_copies(new_lines, version, line_buckets)
+        if not self.orders.is_committed(version):
+            self.orders.upsert_latest(new_orders, "modified_at", version, order_buckets)
+        if not self.lines.is_committed(version):
+            self.lines.upsert_copies(new_lines, version, line_buckets)
         return sorted(set(order_buckets) | set(line_buckets))
 
     def bucket_id(self):

@@ -3,6 +3,7 @@
 import os
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +153,29 @@ def test_hot_order_is_split_across_range_partitions(spark):
     ordered = sorted(hot + rest)
     assert {(r.order_id, r.line_id): r.k for r in keyed} == {
         pair: i + 1 for i, pair in enumerate(ordered)}
+
+
+@pytest.mark.parametrize("partitions,adaptive", [(8, True), (64, True), (64, False)])
+def test_written_line_keys_are_dense_whatever_the_partitioning(spark, scratch_dir, partitions,
+                                                               adaptive):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                             "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        lines = inputs.distinct_lines(read_source(spark, source, "order_lines"))
+        out = os.path.join(scratch_dir, "lines")
+        with_dense_keys(lines, ["order_id", "line_id"], "line_key").write.parquet(out)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    written = spark.read.parquet(out)
+    rows, distinct, largest, misplaced = duckdb.sql(f"""
+        SELECT count(*), count(DISTINCT line_key), max(line_key),
+               count(*) FILTER (WHERE line_key != place)
+        FROM (SELECT line_key, row_number() OVER (ORDER BY order_id, line_id) AS place
+              FROM '{out}/*.parquet')""").fetchall()[0]
+    assert rows == distinct == largest == lines.count()
+    assert misplaced == 0
+    assert set(written.columns) == {*lines.columns, "line_key"}

@@ -1,6 +1,7 @@
 """An incremental refresh fed in two steps ends with the counts of full builds."""
 
 import os
+import shutil
 
 from salesmart import jobs
 from salesmart.plans.refresh import refresh_marts
@@ -14,20 +15,20 @@ def test_refresh_in_two_steps_matches_full_builds(spark, small_dir, scratch_dir)
     sources = os.path.join(scratch_dir, "sources")
     os.makedirs(sources)
     for name in FIXED:
-        os.link(os.path.join(small_dir, f"{name}.parquet"),
+        shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"),
                 os.path.join(sources, f"{name}.parquet"))
     held = {}
     for name in FEEDS:
         parts = split_feed(small_dir, name, os.path.join(scratch_dir, f"{name}-all"), 2)
         folder = os.path.join(sources, f"{name}.parquet")
         os.makedirs(folder)
-        os.link(parts[0], os.path.join(folder, os.path.basename(parts[0])))
+        shutil.copyfile(parts[0], os.path.join(folder, os.path.basename(parts[0])))
         held[name] = (parts[1], os.path.join(folder, os.path.basename(parts[1])))
     state = os.path.join(scratch_dir, "state")
     first = {(r.mart, r.table_name): r.rows_written
              for r in refresh_marts(spark, sources, state).collect()}
     for src, dst in held.values():
-        os.link(src, dst)
+        shutil.copyfile(src, dst)
     final = {(r.mart, r.table_name): (r.rows_written, r.rows_quarantined)
              for r in refresh_marts(spark, sources, state).collect()}
     expected = {}
