@@ -181,6 +181,11 @@ def report_title_quantities(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_title_quantities(read_source(spark, source_dir, "book_sales"))
 
 
+def report_store_title_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.report_store_title_mix(read_source(spark, source_dir, "book_sales"),
+                                          read_source(spark, source_dir, "titles"))
+
+
 def report_title_authors(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_title_authors(read_source(spark, source_dir, "titles"))
 

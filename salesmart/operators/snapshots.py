@@ -87,13 +87,6 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.table_path(table, version))
 
-    def committed_notes(self) -> list[str]:
-        """Notes of all committed versions (small: one per commit)."""
-        commits = self.commits()
-        if commits is None:
-            return []
-        return [r["note"] for r in commits.select("note").collect() if r["note"] is not None]
-
     def append(self, table: str, df: DataFrame, version: int, note: str | None = None) -> None:
         """Add ``df`` as the rows of ``version`` of an append-only table and commit it.
 

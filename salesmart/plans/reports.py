@@ -303,6 +303,26 @@ def report_title_quantities(book_sales: DataFrame) -> DataFrame:
             .agg(F.sum("qty").cast("bigint").alias("quantity")))
 
 
+def report_store_title_mix(book_sales: DataFrame, titles: DataFrame) -> DataFrame:
+    """Copies sold per store and title type, with each type's share of the store's copies.
+
+    Sales of unknown titles form a row with a null type. A title id that several titles
+    share counts once, under the smallest type.
+    """
+    kinds = (titles.groupBy(text_key("title_id").alias("title_key"))
+             .agg(F.min(F.lower(F.rtrim("type"))).alias("type")))
+    per_title = (distinct_sales(book_sales)
+                 .groupBy(F.upper(F.rtrim("store_id")).alias("store_id"),
+                          text_key("title_id").alias("title_key"))
+                 .agg(F.sum("qty").cast("bigint").alias("copies")))
+    sold = (per_title.join(kinds, "title_key", "left").groupBy("store_id", "type")
+            .agg(F.sum("copies").alias("copies")))
+    totals = sold.groupBy("store_id").agg(F.sum("copies").alias("total"))
+    return (sold.join(totals, "store_id")
+            .select("store_id", "type", "copies",
+                    F.when(F.col("total") != 0, round_percent("copies", "total")).alias("percent")))
+
+
 def report_prolific_author_titles(titles: DataFrame, book_sales: DataFrame,
                                   min_titles: int = 2, over: int = 30) -> DataFrame:
     """Copies sold per title text for titles having an author of at least ``min_titles``
