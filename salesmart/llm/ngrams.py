@@ -76,11 +76,12 @@ class EliasFano:
         at = np.maximum(at, self.bucket_start(high))
         end = np.minimum(end, self.bucket_start(high + 1))
         low = (wanted & ((np.uint64(1) << self.bits) - np.uint64(1))).astype(self.low.dtype)
-        going = np.flatnonzero(at < end)
-        while len(going):
-            going = going[self.low[at[going]] < low[going]]
-            at[going] += 1
-            going = going[at[going] < end[going]]
+        top = end.copy()
+        while len(going := np.flatnonzero(at < top)):  # a frequent context fills whole buckets
+            middle = (at[going] + top[going]) // 2
+            less = self.low[middle] < low[going]
+            at[going] = np.where(less, middle + 1, at[going])
+            top[going] = np.where(less, top[going], middle)
         found = at < end
         found[found] = self.low[at[found]] == low[found]
         return np.where(found, at, -1)
