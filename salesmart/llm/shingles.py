@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -18,10 +20,21 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, "u8")
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
+def _powers_of(base: int) -> Callable[[int], np.ndarray]:
+    """The first n powers of ``base``, from a table that grows with the longest text so far."""
+    table = np.ones(1, "u8")
+
+    def first(n: int) -> np.ndarray:
+        nonlocal table
+        if n > len(table):
+            table = np.full(2 * n, base, "u8")
+            table[0] = 1
+            table = np.multiply.accumulate(table)
+        return table[:n]
+    return first
+
+
+_powers, _inverse_powers = _powers_of(_BASE), _powers_of(pow(_BASE, -1, 1 << 64))
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -33,8 +46,8 @@ def word_hashes(text: str) -> np.ndarray:
     if not len(starts):
         return np.zeros(0, "u8")
     # A word's polynomial is a difference of running sums, moved back to power 0.
-    sums = np.cumsum((data.astype("u8") + np.uint64(1)) * _powers(_BASE, len(data)))
-    back = _powers(pow(_BASE, -1, 1 << 64), len(data))
+    sums = np.cumsum((data.astype("u8") + np.uint64(1)) * _powers(len(data)))
+    back = _inverse_powers(len(data))
     return _mixed((sums[ends - 1] - sums[starts - 1]) * back[starts] + (ends - starts).astype("u8"))
 
 
@@ -78,11 +91,12 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     a short text's bands are as selective as a long one's.
     """
     full = sketch.copy()
-    for lenders in _LENDERS:
+    for draws in (slice(0, 8), slice(8, 64), slice(64, None)):  # the first lender that has a value
         empty = np.flatnonzero(full == 0)
         if not len(empty):
             break
-        full[empty] = sketch[lenders[empty]]
+        lent = sketch[_LENDERS[draws, empty]]
+        full[empty] = lent[(lent > 0).argmax(axis=0), np.arange(len(empty))]
     parts = full[:BANDS * BAND_REGISTERS].reshape(BANDS, BAND_REGISTERS).astype("u8")
     return _mixed((parts * _FACTORS).sum(axis=1) + np.arange(BANDS, dtype="u8")).view("i8")
 
