@@ -495,11 +495,16 @@ def predict_ship_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.predict_ship_days(examples)
 
 
-def refresh_marts_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run one incremental refresh of all marts into a fresh state folder."""
+def refresh_marts_incremental(spark: SparkSession, source_dir: str,
+                              state_dir: str | None = None) -> DataFrame:
+    """Bring all marts up to date with what arrived since the last run on ``state_dir``.
+
+    Without a state folder a new one is used, so everything is loaded.
+    """
     from salesmart.plans.refresh import refresh_marts
     from salesmart.session import new_work_dir
-    return refresh_marts(spark, source_dir, new_work_dir(spark, "refresh_marts_incremental"))
+    return refresh_marts(spark, source_dir,
+                         state_dir or new_work_dir(spark, "refresh_marts_incremental"))
 
 
 def report_monthly_territory_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -511,3 +516,14 @@ def report_salesperson_performance(spark: SparkSession, source_dir: str) -> Data
     r = _reader(spark, source_dir)
     return reports.report_salesperson_performance(r("order_headers"), r("order_lines"),
                                                   r("people"))
+
+
+def build_customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return reports.build_customer_profiles(r("people"), r("order_headers"), r("order_lines"),
+                                           r("products"), r("product_classes"))
+
+
+def report_gross_margins(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return reports.report_gross_margins(r("order_lines"), r("order_headers"), r("purchase_lines"))

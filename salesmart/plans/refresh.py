@@ -8,7 +8,7 @@ processed. Their state is kept in snapshot stores below one state folder:
 * current orders (latest row per order), merged per micro-batch
 * distinct lines, appended by a de-duplicating stream
 * distinct store sales, appended by a de-duplicating stream
-* patched titles, with the applied patch ids and per-field stamps
+* title patches, as the latest value of each field, with the applied patch ids
 
 Mart line keys are appended for new lines only and continue above the
 largest stored key, so keys stay stable across runs. The marts are then
@@ -26,8 +26,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.patches import apply_overrides
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.plans import loads, marts, tables
+from salesmart.plans.routines import TITLE_FIELDS
 from salesmart.sources import read_source
 from salesmart.streaming import jobs as streams
 from salesmart.streaming.feeds import feed_glob, read_feed, run_available, use_disk_state
@@ -90,8 +92,12 @@ def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
         patches_run = pool.submit(streams.stream_title_patches, feed("title_patches"), titles,
                                   state.store("titles"), state.checkpoint("patches"))
         orders, lines = orders_run.result(), lines_run.result()
-        sales, patched = sales_run.result(), patches_run.result()
-    patched = patched if patched is not None else titles
+        sales = sales_run.result()
+        patches_run.result()
+    # patches go on top of the titles as they are now, which may have changed since
+    overrides = state.store("titles").read("overrides")
+    patched = titles if overrides is None else apply_overrides(
+        titles, tables.title_key(), overrides, TITLE_FIELDS)
 
     run = state.store("runs")
     run_no = run.next_version()

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import (
@@ -381,3 +381,76 @@ def report_salesperson_performance(order_headers: DataFrame, order_lines: DataFr
                  F.sum("value").cast(TOTAL_TYPE).alias("discounted_value"),
                  (F.sum("discount_sum") / F.sum("discount_n")).cast("decimal(10,4)")
                  .alias("mean_discount")))
+
+
+def build_customer_profiles(people: DataFrame, order_headers: DataFrame, order_lines: DataFrame,
+                            products: DataFrame, product_classes: DataFrame) -> DataFrame:
+    """One row per person with a current order: number of orders, first and last order date,
+    units, discounted value and the category with the most units (ties to the smallest name).
+
+    Lines without a category count in all but ``top_category``; lines without a discount
+    add units but no value.
+    """
+    orders = current_orders(order_headers.select(
+        "order_id", "modified_at", "customer_id", "order_date")).where("customer_id is not null")
+    bought = distinct_lines(
+        order_lines, ["order_id", "product_id", "unit_price", "order_qty", "unit_discount"]
+    ).groupBy("order_id", "product_id").agg(
+        F.sum("order_qty").alias("units"), F.sum(line_value()).alias("value"))
+    categories = products.join(product_classes, "subcategory_id").select(
+        "product_id", "category_name")
+    per_category = (bought.join(orders.select("order_id", "customer_id"), "order_id")
+                    .join(categories, "product_id", "left")
+                    .groupBy("customer_id", "category_name")
+                    .agg(F.sum("units").alias("units"), F.sum("value").alias("value")))
+    most = F.when(F.col("category_name").isNotNull(), F.struct(-F.col("units"), "category_name"))
+    spent = per_category.groupBy("customer_id").agg(
+        F.sum("units").alias("units"), F.sum("value").alias("value"),
+        F.min(most)["category_name"].alias("top_category"))
+    placed = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"))
+    names = people.select(F.col("person_id").alias("customer_id"),
+                          full_name("first_name", "last_name").alias("customer_name"))
+    return (placed.join(names, "customer_id").join(spent, "customer_id", "left")
+            .select("customer_id", "customer_name", "orders", "first_order", "last_order",
+                    F.coalesce("units", F.lit(0)).cast("bigint").alias("units"),
+                    F.coalesce("value", F.lit(0)).cast(TOTAL_TYPE).alias("order_value"),
+                    "top_category"))
+
+
+def report_gross_margins(order_lines: DataFrame, order_headers: DataFrame,
+                         purchase_lines: DataFrame) -> DataFrame:
+    """Per product and order year: units, discounted sales value, cost and margin.
+
+    A unit costs what the latest purchase of its product up to the order date did. Units
+    sold before any purchase are counted apart. Lines without a discount are left out.
+
+    Sales are summed per product and order date before they meet the purchases, so the
+    ordered pass over a product's history sees its dates, not its lines.
+    """
+    dates = current_orders(order_headers.select("order_id", "modified_at", "order_date"))
+    sold = (distinct_lines(order_lines.where(F.col("unit_discount").isNotNull()),
+                           ["order_id", "product_id", "unit_price", "order_qty", "unit_discount"])
+            .join(dates.select("order_id", "order_date"), "order_id")
+            .groupBy("product_id", "order_date")
+            .agg(F.sum("order_qty").alias("units"), F.sum(line_value()).alias("value")))
+    costs = purchase_lines.groupBy("product_id", "order_date").agg(
+        F.max_by("unit_price", F.struct("purchase_order_id", "line_no")).alias("cost"))
+    so_far = Window.partitionBy("product_id").orderBy(
+        "order_date", F.col("cost").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    history = (costs.unionByName(sold, allowMissingColumns=True)
+               .withColumn("unit_cost", F.last("cost", ignorenulls=True).over(so_far))
+               .where(F.col("units").isNotNull()))
+    known = F.col("unit_cost").isNotNull()
+
+    def total(value, when, kind: str):
+        return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast(kind)
+    return (history.groupBy("product_id", F.year("order_date").alias("order_year"))
+            .agg(total(F.col("units"), known, "bigint").alias("units"),
+                 total(F.col("value"), known, TOTAL_TYPE).alias("sales_value"),
+                 total(F.col("units") * F.col("unit_cost"), known, TOTAL_TYPE).alias("cost_value"),
+                 total(F.col("units"), ~known, "bigint").alias("uncosted_units"))
+            .select("product_id", "order_year", "units", "sales_value", "cost_value",
+                    (F.col("sales_value") - F.col("cost_value")).cast(TOTAL_TYPE).alias("margin"),
+                    "uncosted_units"))

@@ -3,6 +3,8 @@
 import os
 import shutil
 
+import pyarrow.parquet as pq
+
 from salesmart import jobs
 from salesmart.plans.refresh import refresh_marts
 from tests.test_streaming import split_feed
@@ -17,13 +19,17 @@ def test_refresh_in_two_steps_matches_full_builds(spark, small_dir, scratch_dir)
     for name in FIXED:
         shutil.copyfile(os.path.join(small_dir, f"{name}.parquet"),
                 os.path.join(sources, f"{name}.parquet"))
-    held = {}
+    all_titles, titles = (os.path.join(folder, "titles.parquet") for folder in (small_dir, sources))
+    pq.write_table(pq.read_table(all_titles).slice(500), titles)
+    held = {"titles": (all_titles, titles)}
     for name in FEEDS:
         parts = split_feed(small_dir, name, os.path.join(scratch_dir, f"{name}-all"), 2)
         folder = os.path.join(sources, f"{name}.parquet")
         os.makedirs(folder)
         shutil.copyfile(parts[0], os.path.join(folder, os.path.basename(parts[0])))
         held[name] = (parts[1], os.path.join(folder, os.path.basename(parts[1])))
+    # all patches come first: titles that change later must show without a further patch
+    shutil.copyfile(*held.pop("title_patches"))
     state = os.path.join(scratch_dir, "state")
     first = {(r.mart, r.table_name): r.rows_written
              for r in refresh_marts(spark, sources, state).collect()}
