@@ -28,16 +28,23 @@ UNDETERMINED = "und"
 KEPT_WORDS = 200_000
 
 
-def trigrams(word: str) -> list[str]:
-    padded = f" {word} "
-    return [padded[i:i + 3] for i in range(len(padded) - 2)]
+def trigram_keys(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Trigrams of the words, each with a blank on either side, as numbers; and where words begin.
+
+    A 0 stands between two words.
+    """
+    codes = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le", "replace"), "<u4").astype("u8")
+    keys = (codes[:-2] << np.uint64(42)) | (codes[1:-1] << np.uint64(21)) | codes[2:]
+    keys[codes[1:-1] == 32] = 0
+    sizes = np.fromiter(map(len, words), "i8", len(words)) + 1
+    return keys, np.cumsum(sizes) - sizes
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    rows: dict[str, int]  # trigram -> row of ``chances``; the last row is for unseen ones
-    chances: np.ndarray  # log probability of a trigram in each language
+    grams: np.ndarray  # sorted trigram keys, 0 the first
+    chances: np.ndarray  # log probability of each in every language; the last row is for unseen ones
     known: dict[str, int] = field(default_factory=dict)  # word -> row of ``scores``, or -1
     scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
 
@@ -49,12 +56,12 @@ class LanguageModel:
                 self.known.clear()
                 self.scores, self.used = np.zeros((2 * KEPT_WORDS, len(self.languages))), 0
                 new = words
-            self.known.update((w, -1) for w in new)
-            new = [w for w in new if any(map(str.isalpha, w))]
+            self.known.update(dict.fromkeys(new, -1))
+            new = [w for w in new if w.isalpha() or any(map(str.isalpha, w))]
         if new:
-            grams = [trigrams(w) for w in new]
-            rows = [self.rows.get(g, -1) for gs in grams for g in gs]
-            starts = np.cumsum([0] + [len(gs) for gs in grams[:-1]])
+            keys, starts = trigram_keys(new)
+            rows = np.minimum(np.searchsorted(self.grams, keys), len(self.grams) - 1)
+            rows[self.grams[rows] != keys] = len(self.grams)
             end = self.used + len(new)
             if end > len(self.scores):
                 self.scores = np.concatenate([self.scores, np.zeros((end, len(self.languages)))])
@@ -97,18 +104,21 @@ class LanguageModel:
 
 
 def fit_languages(texts: list[str], languages: list[str], smoothing: float = 0.5) -> LanguageModel:
-    names = sorted(set(languages))
-    counts = {name: Counter() for name in names}
+    words = {name: Counter() for name in sorted(set(languages))}
     for text, name in zip(texts, languages):
-        for word, times in Counter(text.lower().split()).items():
-            for gram in trigrams(word):
-                counts[name][gram] += times
-    rows = {g: i for i, g in enumerate(sorted(set().union(*counts.values())))}
-    table = np.full((len(rows) + 1, len(names)), smoothing)
-    for k, name in enumerate(names):
-        for gram, times in counts[name].items():
-            table[rows[gram], k] += times
-    return LanguageModel(names, rows, np.log(table / table.sum(axis=0)))
+        words[name].update(text.lower().split())
+    found = []
+    for counts in words.values():
+        keys, starts = trigram_keys(list(counts))
+        sizes = np.diff(starts, append=len(keys))
+        found.append((keys, np.repeat(np.fromiter(counts.values(), "f8", len(counts)), sizes)))
+    grams = np.unique(np.concatenate([np.zeros(1, "u8"), *(keys for keys, _ in found)]))
+    table = np.full((len(grams) + 1, len(words)), smoothing)
+    for k, (keys, times) in enumerate(found):
+        table[:-1, k] += np.bincount(np.searchsorted(grams, keys), times, len(grams))
+    chances = np.log(table / table[1:].sum(axis=0))
+    chances[0] = 0
+    return LanguageModel(list(words), grams, chances)
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
