@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, inputs, loads, marts, quality, reports, routines, tables
+from salesmart.plans import allocation, analytics, history, inputs, loads, marts, quality, reports, routines, tables
 from salesmart.sources import read_source
 
 
@@ -527,3 +527,29 @@ def build_customer_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_gross_margins(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _reader(spark, source_dir)
     return reports.report_gross_margins(r("order_lines"), r("order_headers"), r("purchase_lines"))
+
+
+def order_header_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of every order with the time it was valid; returns the history."""
+    from salesmart.session import new_work_dir
+    table = history.order_history_table(spark, new_work_dir(spark, "order_header_history"))
+    history.merge_order_history(table, read_source(spark, source_dir, "order_headers"))
+    return table.read()
+
+
+def stream_order_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    _, checkpoint, root = _stream_dirs(spark, "stream_order_status_changes")
+    return streams.stream_order_status_changes(_feed(spark, source_dir, "order_headers"),
+                                               root, checkpoint)
+
+
+def allocate_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return allocation.allocate_open_orders(
+        current_orders(spark, source_dir),
+        _lines(spark, source_dir, ["order_id", "product_id", "order_qty"]),
+        read_source(spark, source_dir, "products"))
+
+
+def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_association_rules(read_source(spark, source_dir, "order_lines"))

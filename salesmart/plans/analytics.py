@@ -14,6 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -243,3 +244,25 @@ def prediction_error(predictions: DataFrame, column: str = "predicted_ship_days"
     """Mean absolute error of a prediction column against ship_days."""
     return RegressionEvaluator(labelCol="ship_days", predictionCol=column,
                                metricName="mae").evaluate(predictions)
+
+
+# ---- products bought together ------------------------------------------------------
+
+
+def product_association_rules(lines: DataFrame, support_permille: int = 5,
+                              confidence: float = 0.1) -> DataFrame:
+    """Rules "who buys these products also buys that one", from the baskets of all orders.
+
+    A rule's products share at least ``support_permille`` thousandths of all baskets, and
+    at least ``confidence`` of the baskets with its antecedent hold its consequent too.
+    """
+    checkpoint_root(lines.sparkSession)
+    baskets = (lines.where(F.col("order_qty") > 0).groupBy("order_id")
+               .agg(F.collect_set("product_id").alias("items")).select("items").checkpoint())
+    total = baskets.count()
+    # The bound on whole baskets; half a basket less keeps rounding out of the comparison.
+    least = max(-(-total * support_permille // 1000), 1)
+    mined = FPGrowth(minSupport=(least - 0.5) / max(total, 1), minConfidence=confidence).fit(baskets)
+    return mined.associationRules.select(
+        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * total).cast("long").alias("orders"), "confidence", "lift")

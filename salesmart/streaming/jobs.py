@@ -10,7 +10,7 @@ from salesmart.functions.money import TOTAL_TYPE, line_value
 from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.sources.schemas import SOURCE_SCHEMAS
-from salesmart.plans import quality, tables
+from salesmart.plans import history, quality, tables
 from salesmart.streaming.feeds import run_available, use_disk_state
 
 
@@ -243,3 +243,36 @@ def stream_quarantine_order_lines(order_feed: DataFrame, line_feed: DataFrame,
                   checkpoint)
     stored = held.read()
     return stored if stored is not None else spark.createDataFrame([], REASONS)
+
+
+STATUS_CHANGES = T.StructType([
+    T.StructField("bucket_id", T.LongType()), T.StructField("change_day", T.DateType()),
+    T.StructField("status", T.ByteType()), T.StructField("orders", T.LongType())])
+
+
+def stream_order_status_changes(feed: DataFrame, root: str, checkpoint: str,
+                                width: int = ORDERS_PER_BUCKET) -> DataFrame:
+    """Orders that enter each status per day, kept current while versions stream in.
+
+    Every micro-batch is fitted into a stored order history, and the buckets of orders that
+    it touches are counted anew, so a late version corrects what was counted before. A
+    replayed batch counts nothing twice.
+    """
+    versions = history.order_history_table(feed.sparkSession, f"{root}/history", width)
+    counts = BucketedTable(feed.sparkSession, f"{root}/counts", "bucket_id", 1, STATUS_CHANGES)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if counts.is_committed(batch_id):
+            return
+        touched = versions.touched(batch)
+        if not touched:
+            return
+        if not versions.is_committed(batch_id):
+            history.merge_order_history(versions, batch, batch_id, touched)
+        entered = (history.status_entries(versions.read(touched))
+                   .groupBy(versions.bucket_of().alias("bucket_id"), "change_day", "status")
+                   .agg(F.count("*").alias("orders")))
+        counts.replace_buckets(entered, touched, batch_id)
+
+    run_available(feed.writeStream.foreachBatch(step), checkpoint)
+    return counts.read().groupBy("change_day", "status").agg(F.sum("orders").alias("orders"))
