@@ -22,6 +22,7 @@ from salesmart.session import stored
 
 LEAST_QUALITY = 0.3
 LEAST_SHARE = 0.5
+LEAST_ALIKE = 80  # percent of shared word shingles that make two documents near-duplicates
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
+    dropped = duplicate_groups(docs, LEAST_ALIKE).where(~F.col("kept")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
