@@ -192,12 +192,14 @@ SHIP_FEATURES_CATEGORICAL = ["ship_method_id", "territory_id"]
 
 
 def ship_day_examples(current_orders: DataFrame, distinct_lines: DataFrame) -> DataFrame:
-    """One row per shipped current order: features and ship days, with a stable
-    train/test split drawn from a hash of the order id (20% held out)."""
+    """One row per current order: features and ship days, null until it ships.
+
+    ``held_out`` marks the fifth of the shipped orders, drawn by a hash of the order id,
+    that only measures the error.
+    """
     per_order = distinct_lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("order_qty").alias("units"))
-    shipped = current_orders.where(F.col("ship_date").isNotNull())
-    return (shipped.join(per_order, "order_id", "left").select(
+    return (current_orders.join(per_order, "order_id", "left").select(
         "order_id",
         days_crossed("order_date", "ship_date").cast("double").alias("ship_days"),
         F.coalesce("lines", F.lit(0)).cast("double").alias("lines"),
@@ -208,23 +210,24 @@ def ship_day_examples(current_orders: DataFrame, distinct_lines: DataFrame) -> D
         F.dayofweek("order_date").cast("double").alias("order_weekday"),
         F.coalesce("ship_method_id", F.lit(0)).cast("double").alias("ship_method_id"),
         F.coalesce("territory_id", F.lit(0)).cast("double").alias("territory_id"),
-        (F.pmod(F.xxhash64("order_id"), F.lit(10)) < 2).alias("held_out")))
+        (F.col("ship_date").isNotNull() & (F.pmod(F.xxhash64("order_id"), F.lit(10)) < 2))
+        .alias("held_out")))
 
 
 def predict_ship_days(examples: DataFrame, reg_param: float = 0.01) -> DataFrame:
-    """Fit a ridge regression on the training orders and predict the held-out ones.
+    """Fit a ridge regression on shipped orders and predict every order, waiting ones too.
 
     Carrier and territory are one-hot encoded; the normal-equation solver
     needs a single distributed pass over the training rows.
 
-    Returns order_id, ship_days, predicted_ship_days and baseline_ship_days
-    (the training mean) for every held-out order, so accuracy can be judged
-    against the constant baseline.
+    Returns order_id, ship_days (null until the order ships), held_out,
+    predicted_ship_days and baseline_ship_days (the training mean). The model
+    never sees the held-out orders, so they show its accuracy against the
+    constant baseline.
     """
     checkpoint_root(examples.sparkSession)
     examples = examples.checkpoint()
-    train = examples.where(~F.col("held_out"))
-    test = examples.where(F.col("held_out"))
+    train = examples.where(F.col("ship_days").isNotNull() & ~F.col("held_out"))
     encoded = [f"_{c}_vec" for c in SHIP_FEATURES_CATEGORICAL]
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=SHIP_FEATURES_CATEGORICAL, outputCols=encoded,
@@ -236,14 +239,15 @@ def predict_ship_days(examples: DataFrame, reg_param: float = 0.01) -> DataFrame
     ])
     model = pipeline.fit(train)
     baseline = train.agg(F.avg("ship_days")).scalar()
-    return model.transform(test).select("order_id", "ship_days", "predicted_ship_days",
-                                        baseline.alias("baseline_ship_days"))
+    return model.transform(examples).select("order_id", "ship_days", "held_out",
+                                            "predicted_ship_days",
+                                            baseline.alias("baseline_ship_days"))
 
 
 def prediction_error(predictions: DataFrame, column: str = "predicted_ship_days") -> float:
-    """Mean absolute error of a prediction column against ship_days."""
+    """Mean absolute error of a prediction column against ship_days on held-out orders."""
     return RegressionEvaluator(labelCol="ship_days", predictionCol=column,
-                               metricName="mae").evaluate(predictions)
+                               metricName="mae").evaluate(predictions.where("held_out"))
 
 
 # ---- products bought together ------------------------------------------------------

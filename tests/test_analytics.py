@@ -83,7 +83,18 @@ def test_ship_day_model_is_no_worse_than_the_mean_on_held_out_orders(spark, sf_d
     examples = analytics.ship_day_examples(current(spark, sf_dir), lines(spark, sf_dir))
     predictions = analytics.predict_ship_days(examples)
     held_out = examples.where("held_out").count()
-    assert predictions.count() == held_out > 0
+    assert predictions.where("held_out").count() == held_out > 0
     model = analytics.prediction_error(predictions)
     baseline = analytics.prediction_error(predictions, "baseline_ship_days")
     assert model <= baseline * 1.02
+
+
+def test_every_current_order_gets_ship_days_predicted(spark, small_dir):
+    orders = current(spark, small_dir)
+    predictions = analytics.predict_ship_days(
+        analytics.ship_day_examples(orders, lines(spark, small_dir))).collect()
+    waiting = {r.order_id for r in orders.where("ship_date is null").collect()}
+    assert len(predictions) == orders.count() and waiting
+    assert {r.order_id for r in predictions if r.ship_days is None} == waiting
+    assert all(r.predicted_ship_days is not None for r in predictions)
+    assert not any(r.held_out for r in predictions if r.ship_days is None)
