@@ -1,10 +1,11 @@
-"""A bigram trie in Elias-Fano form with quantised, smoothed probabilities."""
+"""An n-gram trie in Elias-Fano form with quantised, smoothed probabilities."""
 
 from __future__ import annotations
 
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 
 DISCOUNT = 0.75
 STEPS = 4096  # quantisation steps for a factor of ten
@@ -21,6 +22,16 @@ def restored(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 10.0 ** ((1 - codes.astype("f8")) / STEPS), 0.0)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, after its size; most counts and codes are alike."""
+    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), kind)
+
+
 def mapped(values: np.ndarray) -> np.ndarray:
     """The same values in a memory-mapped file without a name, which goes with the array."""
     if not len(values):
@@ -87,10 +98,11 @@ class EliasFano:
         return np.where(found, at, -1)
 
 
-class BigramTrie:
-    """Contexts point to ranges of successors; both levels rise, so both are Elias-Fano.
+class TrieLevel:
+    """Contexts point to ranges of successors; both rise, so both are Elias-Fano.
 
     ``keys`` are distinct and sorted: number of the context, then 32 bits of the next word.
+    The contexts of the next level are numbered by the place of their key in this one.
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, contexts: int):
@@ -102,11 +114,18 @@ class BigramTrie:
         self.chances = mapped(quantised((counts - DISCOUNT) / total[context]))
         self.backoff = mapped(quantised(np.where(children > 0, DISCOUNT * children / total, 1.0)))
 
-    def lookup(self, contexts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Codes of the words asked for after each context (``sizes`` words for each)."""
-        start, end = (np.repeat(self.pointers[contexts + k].astype("i8"), sizes) for k in (0, 1))
-        keys = (np.repeat(contexts, sizes).astype("u8") << np.uint64(32)) | words
-        found = self.successors.successor(keys, start, end)
-        codes = np.zeros(len(words), "u2")
-        codes[found >= 0] = self.chances[found[found >= 0]]
-        return codes
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Places of words after their contexts; -1 for unseen ones and after context -1."""
+        found, known = np.full(len(words), -1), np.flatnonzero(contexts >= 0)
+        contexts = contexts[known]
+        start, end = (self.pointers[contexts + k].astype("i8") for k in (0, 1))
+        keys = (contexts.astype("u8") << np.uint64(32)) | words[known]
+        found[known] = self.successors.successor(keys, start, end)
+        return found
+
+
+def codes_at(codes: np.ndarray, places: np.ndarray, missing: int) -> np.ndarray:
+    """The codes at some places, and ``missing`` for place -1."""
+    out = np.full(len(places), missing, "u2")
+    out[places >= 0] = codes[places[places >= 0]]
+    return out

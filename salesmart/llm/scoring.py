@@ -1,14 +1,15 @@
-"""Language-model scores of texts from a bigram model of the corpus itself.
+"""Language-model scores of texts from a trigram model of the corpus itself.
 
-Texts are dealt to blocks of bounded size. A block sends the distinct words and word
-pairs of its texts, with their counts in training texts, to shards of the model,
-each of which holds a range of contexts. A shard adds the counts up, builds its trie
+Texts are dealt to blocks of bounded size. A block sends the distinct words, pairs and
+triples of words of its texts, with their counts in training texts, to shards of the model,
+each of which holds a range of first words. A shard adds the counts up, builds its trie
 and answers each block with the probabilities that the block asked for. So the model
 grows with the corpus, but no task holds more than its share of it.
 
-The probability of a word is its discounted share among the words seen after the
-one before it, plus the discount times the word's own probability. What the words
-give up together is the probability of an unknown one.
+The probability of a word is its discounted share among the words seen after the two
+before it, plus the discount times the same after the one before it, and there plus the
+discount times the word's own probability. What the words give up together is the
+probability of an unknown one.
 """
 
 from __future__ import annotations
@@ -18,19 +19,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.ngrams import DISCOUNT, LOW32, BigramTrie, restored
+from salesmart.llm.ngrams import DISCOUNT, LOW32, TrieLevel, codes_at, packed, restored, unpacked
 from salesmart.llm.shingles import word_hashes
 
 BLOCK_BYTES = 16 << 20
 START, END = np.uint64(1), np.uint64(2)
 REQUEST = ("block int, shard int, words binary, counts binary, sizes binary, next binary, "
-           "pair_counts binary")
-REPLY = ("block int, shard int, counts binary, backoff binary, chances binary, tokens long, "
-         "distinct long")
+           "pair_counts binary, pair_sizes binary, third binary, triple_counts binary")
+REPLY = ("block int, shard int, counts binary, backoff binary, chances binary, "
+         "pair_backoff binary, triple_chances binary, tokens long, distinct long")
 
 
 class BlockNgrams:
-    """Distinct words and pairs of some texts, and where each token finds its own."""
+    """Distinct words, pairs and triples of some texts, and where each token finds its own."""
 
     def __init__(self, texts: list[str | None]):
         parts = [np.append(word_hashes(t) if t else np.zeros(0, "u8"), END) for t in texts]
@@ -41,58 +42,77 @@ class BlockNgrams:
         self.word, start = word[:-1], word[-1]
         self.before = np.roll(self.word, 1)
         self.before[self.first] = start
-        pair = (self.before.astype("u8") << np.uint64(32)) | (tokens & LOW32)
-        self.pairs, self.pair = np.unique(pair, return_inverse=True)
-        self.sizes = np.bincount((self.pairs >> np.uint64(32)).astype("i8"),
-                                 minlength=len(self.words))
+        following = tokens & LOW32
+        self.pairs, self.pair = np.unique((self.before.astype("u8") << np.uint64(32)) | following,
+                                          return_inverse=True)
+        self.later = np.delete(np.arange(len(tokens)), self.first)  # tokens with a pair before them
+        self.pair_before = self.pair[self.later - 1]
+        self.triples, self.triple = np.unique(
+            (self.pair_before.astype("u8") << np.uint64(32)) | following[self.later],
+            return_inverse=True)
 
     def requests(self, block: int, learns: np.ndarray, shards: int) -> pd.DataFrame:
-        """For each range of contexts: words, pairs and their counts in texts to learn from."""
+        """For each range of first words: words, pairs, triples and their counts in texts to learn from."""
         weight = np.repeat(learns, self.lengths).astype("f8")
         counts = np.bincount(self.word, weight, len(self.words)).astype("i8")
         pair_counts = np.bincount(self.pair, weight, len(self.pairs)).astype("u4")
+        triple_counts = np.bincount(self.triple, weight[self.later], len(self.triples)).astype("u4")
+        sizes, pair_sizes = (np.bincount((keys >> np.uint64(32)).astype("i8"), minlength=n).astype("u4")
+                             for keys, n in ((self.pairs, len(self.words)),
+                                             (self.triples, len(self.pairs))))
         edges = np.searchsorted(self.words, np.array(
             [(s << 64) // shards for s in range(1, shards)], "u8"))
-        edges = [0, *edges.tolist(), len(self.words)]
-        ends = np.concatenate([[0], np.cumsum(self.sizes)])
-        following = (self.pairs & LOW32).astype("u4")
-        rows = []
-        for shard, (a, b) in enumerate(zip(edges, edges[1:])):
-            own = slice(ends[a], ends[b])
-            rows.append((block, shard, self.words[a:b].tobytes(), counts[a:b].tobytes(),
-                         self.sizes[a:b].astype("u4").tobytes(), following[own].tobytes(),
-                         pair_counts[own].tobytes()))
+        edges = np.concatenate([[0], edges, [len(self.words)]]).astype("i8")
+        pair_edges = np.concatenate([[0], np.cumsum(sizes, dtype="i8")])[edges]
+        triple_edges = np.concatenate([[0], np.cumsum(pair_sizes, dtype="i8")])[pair_edges]
+        columns = [(edges, (self.words, counts, sizes)),
+                   (pair_edges, ((self.pairs & LOW32).astype("u4"), pair_counts, pair_sizes)),
+                   (triple_edges, ((self.triples & LOW32).astype("u4"), triple_counts))]
+        rows = [(block, s, *(packed(values[ends[s]:ends[s + 1]]) for ends, level in columns
+                             for values in level)) for s in range(shards)]
         return pd.DataFrame(rows, columns=[c.split()[0] for c in REQUEST.split(", ")])
 
 
+def level_of(contexts: list[np.ndarray], following: list[np.ndarray], counts: list[np.ndarray],
+             n: int) -> TrieLevel:
+    """One level of the trie from the successors that all blocks have seen in training."""
+    seen = [c > 0 for c in counts]
+    keys, place = np.unique(np.concatenate(
+        [(c[s].astype("u8") << np.uint64(32)) | f[s] for c, f, s in zip(contexts, following, seen)]),
+        return_inverse=True)
+    times = np.concatenate([c[s] for c, s in zip(counts, seen)])
+    return TrieLevel(keys, np.bincount(place, times, len(keys)), n)
+
+
 def answer(asked: pd.DataFrame) -> pd.DataFrame:
     """Build one shard's trie from all blocks' counts and answer every block."""
-    read = lambda column, kind: [np.frombuffer(v, kind) for v in asked[column]]
-    words, counts, sizes, following = (read("words", "u8"), read("counts", "i8"),
-                                       read("sizes", "u4"), read("next", "u4"))
+    read = lambda column, kind: [unpacked(v, kind) for v in asked[column]]
+    words, counts, following, third = (read("words", "u8"), read("counts", "i8"),
+                                       read("next", "u4"), read("third", "u4"))
     every = np.unique(np.concatenate(words))
     places = [np.searchsorted(every, w) for w in words]
     total = np.zeros(len(every), "i8")
-    keys, times = [], []
-    for place, count, size, after, pairs in zip(places, counts, sizes, following,
-                                                read("pair_counts", "u4")):
+    for place, count in zip(places, counts):
         total[place] += count
-        known = pairs > 0
-        keys.append(((np.repeat(place, size).astype("u8") << np.uint64(32)) | after)[known])
-        times.append(pairs[known])
-    keys, pair = np.unique(np.concatenate(keys), return_inverse=True)
-    trie = BigramTrie(keys, np.bincount(pair, np.concatenate(times), len(keys)), len(every))
+    before = [np.repeat(p, n) for p, n in zip(places, read("sizes", "u4"))]
+    pairs = level_of(before, following, read("pair_counts", "u4"), len(every))
+    found = [pairs.find(b, f) for b, f in zip(before, following)]
+    before = [np.repeat(p, n) for p, n in zip(found, read("pair_sizes", "u4"))]
+    triples = level_of(before, third, read("triple_counts", "u4"), len(pairs.chances))
     return pd.DataFrame({
         "block": asked["block"], "shard": asked["shard"],
-        "counts": [total[p].tobytes() for p in places],
-        "backoff": [trie.backoff[p].tobytes() for p in places],
-        "chances": [trie.lookup(p, s, w).tobytes() for p, s, w in zip(places, sizes, following)],
+        "counts": [packed(total[p]) for p in places],
+        "backoff": [packed(pairs.backoff[p]) for p in places],
+        "chances": [packed(codes_at(pairs.chances, f, 0)) for f in found],
+        "pair_backoff": [packed(codes_at(triples.backoff, f, 1)) for f in found],
+        "triple_chances": [packed(codes_at(triples.chances, triples.find(b, t), 0))
+                           for b, t in zip(before, third)],
         "tokens": int(total.sum()), "distinct": int((total > 0).sum())})
 
 
 def score_block(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
     grams, replies = BlockNgrams(docs["text"].tolist()), replies.sort_values("shard")
-    joined = lambda column, kind: np.frombuffer(b"".join(replies[column]), kind)
+    joined = lambda column, kind: np.concatenate([unpacked(v, kind) for v in replies[column]])
     tokens, distinct = int(replies["tokens"].sum()), int(replies["distinct"].sum())
     count = joined("counts", "i8")[grams.word]
     base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
@@ -100,6 +120,9 @@ def score_block(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
             else np.ones(len(count)))
     chance = (restored(joined("chances", "u2"))[grams.pair]
               + restored(joined("backoff", "u2"))[grams.before] * word)
+    chance[grams.later] = (restored(joined("triple_chances", "u2"))[grams.triple]
+                           + restored(joined("pair_backoff", "u2"))[grams.pair_before]
+                           * chance[grams.later])
     per_text = lambda values: np.add.reduceat(values, grams.first)
     return pd.DataFrame({
         "doc_id": docs["doc_id"].astype("Int64"), "learned": docs["learned"],

@@ -83,6 +83,14 @@ def test_text_scores_have_an_exact_base_and_learn_pairs(spark):
         assert r["score"] <= 0 and (r["doc_id"] < len(ODD) or r["score"] > r["base_score"])
 
 
+def test_text_scores_learn_triples(spark):
+    rng = random.Random(6)  # any letter follows "x", but after "a x" comes "b" and after "c x" comes "d"
+    texts = [" ".join(rng.choice(["a x b", "c x d"]) for _ in range(50)) for _ in range(40)] + ["a x b", "a x d"]
+    scored = {r["doc_id"]: r["score"] for r in score_texts(
+        docs_of(spark, texts), F.col("doc_id") < 40, block_bytes=2000).collect()}
+    assert scored[40] > scored[41] + 2
+
+
 def test_languages_and_their_mixture(spark):
     english, german = "the house and the garden of this town ", "das Haus und der Garten dieser Stadt "
     known = spark.createDataFrame([(i, t, l) for i, (t, l) in enumerate(
