@@ -9,6 +9,7 @@ import pyarrow as pa
 
 DISCOUNT = 0.75
 STEPS = 4096  # quantisation steps for a factor of ten
+FIND_ROWS = 1 << 18
 LOW32 = np.uint64(0xFFFFFFFF)
 
 
@@ -22,6 +23,17 @@ def restored(codes: np.ndarray) -> np.ndarray:
     return np.where(codes > 0, 10.0 ** ((1 - codes.astype("f8")) / STEPS), 0.0)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the place of each key among them, in less memory than np.unique."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    ordered, place = ordered[new], np.empty(len(keys), "i4")
+    place[order] = np.cumsum(new, dtype="i4") - np.int32(1)
+    return ordered, place
+
+
 def packed(values: np.ndarray) -> bytes:
     """An array as compressed bytes, after its size; most counts and codes are alike."""
     return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
@@ -108,7 +120,8 @@ class TrieLevel:
     def __init__(self, keys: np.ndarray, counts: np.ndarray, contexts: int):
         context = (keys >> np.uint64(32)).astype("i8")
         children = np.bincount(context, minlength=contexts)
-        total = np.maximum(np.bincount(context, counts, contexts), 1)
+        self.total = np.bincount(context, counts, contexts).astype("i8")
+        total = np.maximum(self.total, 1)
         self.pointers = EliasFano(np.concatenate([[0], np.cumsum(children)]).astype("u8"))
         self.successors = EliasFano(keys)
         self.chances = mapped(quantised((counts - DISCOUNT) / total[context]))
@@ -116,11 +129,13 @@ class TrieLevel:
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Places of words after their contexts; -1 for unseen ones and after context -1."""
-        found, known = np.full(len(words), -1), np.flatnonzero(contexts >= 0)
-        contexts = contexts[known]
-        start, end = (self.pointers[contexts + k].astype("i8") for k in (0, 1))
-        keys = (contexts.astype("u8") << np.uint64(32)) | words[known]
-        found[known] = self.successors.successor(keys, start, end)
+        found = np.full(len(words), -1, "i4")
+        for begin in range(0, len(words), FIND_ROWS):  # a search needs many arrays of its length
+            known = np.flatnonzero(contexts[begin:begin + FIND_ROWS] >= 0) + begin
+            own = contexts[known].astype("i8")
+            start, end = (self.pointers[own + k].astype("i8") for k in (0, 1))
+            keys = (own.astype("u8") << np.uint64(32)) | words[known]
+            found[known] = self.successors.successor(keys, start, end)
         return found
 
 

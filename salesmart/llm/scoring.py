@@ -2,9 +2,11 @@
 
 Texts are dealt to blocks of bounded size. A block sends the distinct words, pairs and
 triples of words of its texts, with their counts in training texts, to shards of the model,
-each of which holds a range of first words. A shard adds the counts up, builds its trie
-and answers each block with the probabilities that the block asked for. So the model
-grows with the corpus, but no task holds more than its share of it.
+each of which holds a range of first words. The pairs and triples that begin with a frequent
+word are split among several shards by the second word, and its totals are added up again.
+A shard adds the counts up, builds its trie and answers each block with the probabilities
+that the block asked for. So the model grows with the corpus, but no task holds more than its
+share of it, or all that follows one pair of words.
 
 The probability of a word is its discounted share among the words seen after the two
 before it, plus the discount times the same after the one before it, and there plus the
@@ -19,37 +21,74 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.ngrams import DISCOUNT, LOW32, TrieLevel, codes_at, packed, restored, unpacked
+from salesmart.llm.common import bounded_sample
+from salesmart.llm.ngrams import DISCOUNT, LOW32, TrieLevel, codes_at, numbered, packed, restored, unpacked
 from salesmart.llm.shingles import word_hashes
 
 BLOCK_BYTES = 16 << 20
+SAMPLE, SAMPLE_CHARS = 1000, 20_000
 START, END = np.uint64(1), np.uint64(2)
+PART_STEP = np.uint64(0x9E3779B97F4A7C15)  # consecutive multiples lie evenly in 64 bits
 REQUEST = ("block int, shard int, words binary, counts binary, sizes binary, next binary, "
            "pair_counts binary, pair_sizes binary, third binary, triple_counts binary")
-REPLY = ("block int, shard int, counts binary, backoff binary, chances binary, "
+REPLY = ("block int, shard int, counts binary, totals binary, backoff binary, chances binary, "
          "pair_backoff binary, triple_chances binary, tokens long, distinct long")
 
 
+def frequent_words(docs: DataFrame, shards: int) -> dict[int, int]:
+    """Among how many shards to split what follows each frequent word, judged by a sample.
+
+    No part is expected to hold more than half of a shard's share. The sample only evens out
+    the work; scores don't depend on it.
+    """
+    texts = bounded_sample(docs.where("text is not null"), "doc_id", SAMPLE,
+                           F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+    words, counts = np.unique(np.concatenate(
+        [np.full(len(texts), START), *(word_hashes(r["text"]) for r in texts)]), return_counts=True)
+    parts = np.ceil(2 * shards * counts / max(counts.sum(), 1)).astype("i8")
+    return dict(zip(words[parts > 1].tolist(), parts[parts > 1].tolist()))
+
+
 class BlockNgrams:
-    """Distinct words, pairs and triples of some texts, and where each token finds its own."""
+    """Distinct words, pairs and triples of some texts, and where each token finds its own.
+
+    ``words`` are the sorted keys of contexts: each word, and further keys for the other parts
+    of a word in ``split``. ``owner`` tells which of them belong together.
+    """
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], split: dict[int, int]):
         parts = [np.append(word_hashes(t) if t else np.zeros(0, "u8"), END) for t in texts]
         self.lengths = np.array([len(p) for p in parts])
         self.first = np.cumsum(self.lengths) - self.lengths
-        tokens = np.concatenate(parts)
-        self.words, word = np.unique(np.append(tokens, START), return_inverse=True)
-        self.word, start = word[:-1], word[-1]
-        self.before = np.roll(self.word, 1)
-        self.before[self.first] = start
-        following = tokens & LOW32
-        self.pairs, self.pair = np.unique((self.before.astype("u8") << np.uint64(32)) | following,
-                                          return_inverse=True)
-        self.later = np.delete(np.arange(len(tokens)), self.first)  # tokens with a pair before them
-        self.pair_before = self.pair[self.later - 1]
-        self.triples, self.triple = np.unique(
-            (self.pair_before.astype("u8") << np.uint64(32)) | following[self.later],
-            return_inverse=True)
+        tokens = np.concatenate([*parts, [START]])
+        del parts
+        words, word = numbered(tokens)
+        before = np.roll(word[:-1], 1)
+        before[self.first] = word[-1]
+        following = (tokens[:-1] & LOW32).astype("u4")
+        del tokens
+
+        parts = np.ones(len(words), "i8")
+        hot = np.array(list(split), "u8")
+        place = np.minimum(np.searchsorted(words, hot), len(words) - 1)
+        here = words[place] == hot
+        parts[place[here]] = np.array(list(split.values()), "i8")[here]
+        begin = np.cumsum(parts) - parts
+        owner = np.repeat(np.arange(len(words)), parts)
+        part = (np.arange(len(owner)) - begin[owner]).astype("u8")
+        keys = words[owner] + part * PART_STEP  # part 0 has the word's own key
+        order = np.argsort(keys)
+        rank = np.empty(len(order), "i4")
+        rank[order] = np.arange(len(order))
+        self.words, self.owner, self.word = keys[order], owner[order], rank[begin[word[:-1]]]
+        self.before = rank[begin[before] + following % parts[before]]
+        del word, before
+        self.pairs, self.pair = numbered((self.before.astype("u8") << np.uint64(32)) | following)
+        self.later = np.ones(len(following), bool)  # tokens with a pair before them
+        self.later[self.first] = False
+        self.pair_before = self.pair[:-1][self.later[1:]]
+        self.triples, self.triple = numbered(
+            (self.pair_before.astype("u8") << np.uint64(32)) | following[self.later])
 
     def requests(self, block: int, learns: np.ndarray, shards: int) -> pd.DataFrame:
         """For each range of first words: words, pairs, triples and their counts in texts to learn from."""
@@ -77,9 +116,8 @@ def level_of(contexts: list[np.ndarray], following: list[np.ndarray], counts: li
              n: int) -> TrieLevel:
     """One level of the trie from the successors that all blocks have seen in training."""
     seen = [c > 0 for c in counts]
-    keys, place = np.unique(np.concatenate(
-        [(c[s].astype("u8") << np.uint64(32)) | f[s] for c, f, s in zip(contexts, following, seen)]),
-        return_inverse=True)
+    keys, place = numbered(np.concatenate(
+        [(c[s].astype("u8") << np.uint64(32)) | f[s] for c, f, s in zip(contexts, following, seen)]))
     times = np.concatenate([c[s] for c, s in zip(counts, seen)])
     return TrieLevel(keys, np.bincount(place, times, len(keys)), n)
 
@@ -102,6 +140,7 @@ def answer(asked: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({
         "block": asked["block"], "shard": asked["shard"],
         "counts": [packed(total[p]) for p in places],
+        "totals": [packed(pairs.total[p]) for p in places],
         "backoff": [packed(pairs.backoff[p]) for p in places],
         "chances": [packed(codes_at(pairs.chances, f, 0)) for f in found],
         "pair_backoff": [packed(codes_at(triples.backoff, f, 1)) for f in found],
@@ -110,16 +149,21 @@ def answer(asked: pd.DataFrame) -> pd.DataFrame:
         "tokens": int(total.sum()), "distinct": int((total > 0).sum())})
 
 
-def score_block(docs: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-    grams, replies = BlockNgrams(docs["text"].tolist()), replies.sort_values("shard")
+def score_block(docs: pd.DataFrame, replies: pd.DataFrame, split: dict[int, int]) -> pd.DataFrame:
+    grams, replies = BlockNgrams(docs["text"].tolist(), split), replies.sort_values("shard")
     joined = lambda column, kind: np.concatenate([unpacked(v, kind) for v in replies[column]])
     tokens, distinct = int(replies["tokens"].sum()), int(replies["distinct"].sum())
     count = joined("counts", "i8")[grams.word]
     base = np.log10((count + 0.5) / (tokens + 0.5 * (distinct + 1)))
     word = (np.where(count > 0, count - DISCOUNT, DISCOUNT * distinct) / tokens if tokens
             else np.ones(len(count)))
-    chance = (restored(joined("chances", "u2"))[grams.pair]
-              + restored(joined("backoff", "u2"))[grams.before] * word)
+    # A part counts by its share of all that follows the word.
+    totals, backoff = joined("totals", "i8"), restored(joined("backoff", "u2"))
+    whole = np.bincount(grams.owner, totals)
+    share = totals / np.maximum(whole, 1)[grams.owner]
+    backoff = np.where(whole > 0, np.bincount(grams.owner, share * backoff), 1.0)[grams.owner]
+    chance = (restored(joined("chances", "u2"))[grams.pair] * share[grams.before]
+              + backoff[grams.before] * word)
     chance[grams.later] = (restored(joined("triple_chances", "u2"))[grams.triple]
                            + restored(joined("pair_backoff", "u2"))[grams.pair_before]
                            * chance[grams.later])
@@ -146,10 +190,12 @@ def score_texts(docs: DataFrame, learns, block_bytes: int = BLOCK_BYTES) -> Data
     blocks = int(held // block_bytes) + 1
     docs = docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learned"),
                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
+    split = frequent_words(docs, blocks)
     asked = docs.groupBy("block").applyInPandas(
-        lambda d: BlockNgrams(d["text"].tolist()).requests(
+        lambda d: BlockNgrams(d["text"].tolist(), split).requests(
             int(d["block"].iat[0]), d["learned"].to_numpy(bool), blocks), REQUEST)
     replies = asked.groupBy("shard").applyInPandas(answer, REPLY)
     return (docs.groupBy("block").cogroup(replies.groupBy("block"))
-            .applyInPandas(score_block, "doc_id long, learned boolean, n_tokens long, n_known long, "
+            .applyInPandas(lambda d, r: score_block(d, r, split),
+                           "doc_id long, learned boolean, n_tokens long, n_known long, "
                            "train_tokens long, base_score double, score double"))

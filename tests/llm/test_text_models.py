@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm import ngrams, quality
+from salesmart.llm import ngrams, quality, scoring
 from salesmart.llm.language import identify_languages
 from salesmart.llm.packing import pack_examples
 from salesmart.llm.quality import score_quality
@@ -91,6 +91,19 @@ def test_text_scores_learn_triples(spark):
     assert scored[40] > scored[41] + 2
 
 
+def test_what_follows_a_frequent_word_is_split_among_shards(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"the w{rng.randrange(3000)}" for _ in range(100)) for _ in range(60)]
+    docs, learns = docs_of(spark, texts), F.col("doc_id") % 4 != 0
+    split = scoring.frequent_words(docs, 20)
+    asked = scoring.BlockNgrams(texts, split).requests(0, np.ones(len(texts), bool), 20)
+    pairs = [len(ngrams.unpacked(v, "u4")) for v in asked["next"]]
+    assert max(pairs) < 0.15 * sum(pairs)
+    scores = [{r["doc_id"]: r["score"] for r in score_texts(docs, learns, block_bytes=size).collect()}
+              for size in (3000, 1 << 20)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-3)
+
+
 def test_languages_and_their_mixture(spark):
     english, german = "the house and the garden of this town ", "das Haus und der Garten dieser Stadt "
     known = spark.createDataFrame([(i, t, l) for i, (t, l) in enumerate(
