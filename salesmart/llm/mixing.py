@@ -10,7 +10,8 @@ is one shard. Each shard draws its quota from the permuted blocks, so shards are
 disjoint, and its documents are shuffled by a seeded hash.
 
 The plan is worked out from one total for each source and block. Documents meet
-it in a broadcast join, so texts are never shuffled, however large a source is.
+it in a broadcast join, however large a source is. Texts are shuffled only where the
+mix itself is wanted, to bring the documents of each shard together.
 """
 
 from __future__ import annotations
@@ -159,7 +160,13 @@ def _take(keyed: DataFrame, plan: DataFrame, columns: list[str], cut_last: bool)
 
 
 def mixed_documents(mix: DataFrame, columns: list[str], seed: int = 7) -> DataFrame:
-    """The documents of the mix, one row for each repeat, shuffled within their shard."""
+    """The documents of the mix, one row for each repeat, shuffled within their shard.
+
+    Partitions are ranges of the shards and of the shuffled places in them, so each holds all
+    sources as its shard drew them, and a large shard takes several.
+    """
     return (mix.select(*columns, F.explode("takes").alias("_take"))
-            .withColumn("_place", F.xxhash64(F.lit(seed + 2), "doc_id", "_take.repeat"))
-            .sortWithinPartitions("_take.shard", "_place").select(*columns))
+            .withColumns({"_shard": F.col("_take.shard"),
+                          "_place": F.xxhash64(F.lit(seed + 2), "doc_id", "_take.repeat")})
+            .repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
+            .select(*columns))

@@ -42,6 +42,15 @@ def test_mix_meets_targets_to_the_word(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_of_all_sources_lie_together(spark):
+    docs = spark.range(0, 4000, 1, 4).select(  # stored source by source
+        F.col("id").alias("doc_id"), F.lit("some words").alias("text"),
+        F.floor(F.col("id") / 1000).cast("string").alias("source"))
+    mixed = mixed_documents(mix_sources(docs, cut_last=False), docs.columns).collect()
+    runs = [{r["source"] for r in mixed[i:i + 100]} for i in range(0, len(mixed) - 100, 100)]
+    assert sum(map(len, runs)) > 3 * len(runs)
+
+
 def shingles(text):
     words = (text or "").lower().split()
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
