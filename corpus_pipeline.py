@@ -40,9 +40,17 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    dropped = duplicate_groups(docs, LEAST_ALIKE).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by all their columns, so different texts that share an id, or have
+    none, are documents of their own. A null id comes last; of a row repeated whole one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), LEAST_ALIKE)
+    ids = rows.select("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_first"))
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(ids, "_row")
+            .groupBy("component_id").agg(F.min("_first").alias("_first")).select("_first._row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

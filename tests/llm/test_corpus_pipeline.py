@@ -11,3 +11,12 @@ def test_near_copies_from_80_percent_on_are_dropped(spark):
                                  "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
     assert sorted(r["doc_id"] for r in kept) == [0, 2]
+
+
+def test_repeated_and_null_ids_lose_no_text(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(20)) for k in "abcd")
+    rows = [(5, a), (5, b), (3, b), (7, c), (7, c), (None, c), (None, d), (None, d), (8, ""), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(
+        map(str, [(5, a), (3, b), (7, c), (None, d), (8, ""), (9, None)]))
