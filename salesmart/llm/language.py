@@ -6,8 +6,8 @@ proportions the languages mix in a document. Which languages take part at all is
 chosen by penalised likelihood: beginning with the best single one, a further
 language joins only if it raises the likelihood by more than its penalty.
 
-Trigram tables are fitted on a bounded sample of labelled documents; every whole
-text is read for its own mixture.
+Trigram tables are fitted on a bounded sample of each language's labelled documents, so
+a rare language is learned as well; every whole text is read for its own mixture.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import bounded_sample
-
 SAMPLE = 4000
+LEAST_SAMPLE = 200
 UNDETERMINED = "und"
 KEPT_WORDS = 200_000
 
@@ -121,17 +120,36 @@ def fit_languages(texts: list[str], languages: list[str], smoothing: float = 0.5
     return LanguageModel(list(words), grams, chances)
 
 
+def language_sample(labelled: DataFrame, size: int) -> list:
+    """Texts with their language: equal shares of ``size`` rows, ``LEAST_SAMPLE`` at least.
+
+    Rows are chosen by a hash of their id; a language with fewer rows gives all it has.
+    """
+    held = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not held:
+        return []
+    share = max(size // len(held), min(size, LEAST_SAMPLE))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    bounds = F.create_map(*(F.lit(x) for lang, n in held.items()
+                            for x in (lang, int(min(1.0, 1.2 * share / n) * (1 << 30)) + 1)))
+    nearest = Window.partitionBy("lang").orderBy("_place", "doc_id")
+    return (labelled.select("doc_id", "text", "lang", place.alias("_place"))
+            .where(F.col("_place") < F.element_at(bounds, F.col("lang")))
+            .withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= share)
+            .select("text", "lang").collect())
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Add ``languages``, a map from language to its proportion, and ``lang_pred``, its largest.
 
     ``docs`` has ``text``; its other columns stay (earlier ones with these names are
-    replaced). ``labelled`` has ``doc_id``, ``text`` and ``lang``; the model is fitted on at most
-    ``sample`` of its rows, chosen by a hash of their id; rows with a null teach nothing.
+    replaced). ``labelled`` has ``doc_id``, ``text`` and ``lang``; the model is fitted on a
+    :func:`language_sample` of about ``sample`` of its rows; rows with a null teach nothing.
     A text that is null or has no letter has no languages and is ``und``, and so is every
     text if nothing is labelled. Of equal proportions the language chosen first leads.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    rows = bounded_sample(usable, "doc_id", sample, "text", "lang")
+    rows = language_sample(usable, sample)
     fitted = fit_languages([r["text"] for r in rows], [r["lang"] for r in rows])
 
     @F.pandas_udf("languages map<string,double>, lang_pred string")

@@ -116,6 +116,15 @@ def test_languages_and_their_mixture(spark):
     assert identify_languages(docs_of(spark, ["a"]), known.limit(0)).first()["lang_pred"] == "und"
 
 
+def test_a_rare_language_is_learned_from_a_small_sample(spark):
+    english, german = "the house and the garden of this town", "das Haus und der Garten dieser Stadt"
+    known = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") == 1234, german).otherwise(english).alias("text"),
+        F.when(F.col("id") == 1234, "de").otherwise("en").alias("lang"))
+    found = identify_languages(docs_of(spark, [german, english]), known, sample=20).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {0: "de", 1: "en"}
+
+
 def test_quality_separates_unseen_documents(spark):
     rng = random.Random(2)
     good = lambda: "\n".join(" ".join(rng.choice(["a", "calm", "river", "runs", "past", "hills"])
