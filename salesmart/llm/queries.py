@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import fold
 from salesmart.llm.duplicates import duplicate_groups
 from salesmart.llm.language import identify_languages
+from salesmart.llm.maintext import main_text
 from salesmart.llm.mixing import mix_sources
 from salesmart.llm.neighbours import link_vectors
 from salesmart.llm.packing import pack_examples
@@ -104,3 +105,10 @@ def score_document_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return (score_texts(read(spark, source_dir, "documents"), fold(F.col("doc_id")) != 1)
             .select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known",
                     "train_tokens", "base_score", "score"))
+
+
+def extract_page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page, without what surrounds it."""
+    pages = read(spark, source_dir, "pages")
+    return (pages.select("page_id", "url", main_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.char_length("text").cast("long")))
