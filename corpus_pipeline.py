@@ -25,18 +25,36 @@ LEAST_SHARE = 0.5
 LEAST_ALIKE = 80  # percent of shared word shingles that make two documents near-duplicates
 
 
+def set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """Rename columns that an operator would replace by its own of the same name."""
+    return docs.withColumnsRenamed({name: f"_own_{name}" for name in names})
+
+
+def brought_back(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with the given columns, those set aside under their own names again."""
+    return rows.select(*(F.col(f"_own_{c}" if f"_own_{c}" in rows.columns else c).alias(c)
+                         for c in columns))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose lines are mostly bad; labelled documents teach what that is."""
+    """Drop documents whose lines are mostly bad; labelled documents teach what that is.
+
+    Null and empty texts count as one empty line. Repeated rows fare alike.
+    """
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "quality")
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    return (score_quality(docs, labelled).where(F.col("quality_score") >= LEAST_QUALITY)
-            .select(docs.columns))
+    scored = score_quality(set_aside(docs, "quality_score"), labelled)
+    return brought_back(scored.where(F.col("quality_score") >= LEAST_QUALITY), docs.columns)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language, or with none that makes up half the text."""
+    """Drop documents without a language, or with none that makes up half the text.
+
+    Null texts and texts without a letter have no language. Repeated rows fare alike.
+    """
     share = F.element_at("languages", F.col("lang_pred"))
-    return identify_languages(docs, docs).where(share >= LEAST_SHARE).select(docs.columns)
+    found = identify_languages(set_aside(docs, "languages", "lang_pred"), docs)
+    return brought_back(found.where(share >= LEAST_SHARE), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -54,13 +72,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until the sources have their target weights."""
-    return mixed_documents(mix_sources(docs, cut_last=False), docs.columns)
+    """Repeat or leave out whole documents until the sources have their target weights.
+
+    A null source is a source of its own; documents without words are left out.
+    """
+    held = set_aside(docs, "size", "source_size", "target", "takes")
+    return brought_back(mixed_documents(mix_sources(held, cut_last=False), held.columns), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize and pack into training sequences of 1024 tokens."""
-    return pack_examples(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Tokenize the texts and pack them into training sequences of 1024 tokens."""
+    return pack_examples(docs.select("doc_id", "text"),
+                         os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [
