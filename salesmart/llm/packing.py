@@ -14,6 +14,7 @@ are never shuffled and only the last sequence of a partition stays short.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -26,20 +27,34 @@ from pyspark.sql import functions as F
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 END_OF_TEXT = "<|endoftext|>"
+#: Blanks in such numbers are more than the pattern's search can hold.
+MANY_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 BUFFER = 2048
 SCHEMA = ("doc_id long, start long, length long, ids binary, loss_tokens long, "
           "doc_tokens long, sequence_id long, offset long")
 
 
 @cache
-def encoding(ranks_file: str) -> tiktoken.Encoding:
+def encoding(ranks_file: str, pattern: str = SPLIT) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file; the end-of-text string takes the first free id."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(text: str, ranks_file: str) -> list[int]:
+    """Ids of a whole text; very long runs of blanks are cut out where the pattern would do so."""
+    encode, ids, at = encoding(ranks_file).encode, [], 0
+    for run in MANY_BLANKS.finditer(text):
+        last = run.end() < len(text) and not text.startswith(END_OF_TEXT, run.end())
+        end = run.end() - last  # the last blank before a word belongs to what follows
+        ids += encode(text[at:run.start()], allowed_special="all")
+        ids += encoding(ranks_file, "(?s).+").encode(text[run.start():end])
+        at = end
+    return ids + encode(text[at:], allowed_special="all")
+
+
 class Packer:
     """Packs pieces (example, start, length) under limits on tokens, segments and loss."""
 
@@ -124,12 +139,11 @@ def pack_examples(docs: DataFrame, ranks_file: str, max_tokens: int = 1024,
     limits = (max_tokens, max_segments, max_loss or max_tokens)
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoding(ranks_file).encode
         packer = Packer(limits, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc_id, before, text in zip(batch["doc_id"], batch["prompt"], batch["text"]):
-                first = encode(before, allowed_special="all") if before else []
-                ids = encode(text, allowed_special="all") if text else []
+                first = token_ids(before, ranks_file) if before else []
+                ids = token_ids(text, ranks_file) if text else []
                 packer.add(None if pd.isna(doc_id) else int(doc_id),
                            np.array(first + ids + [end_id], "<u4"), len(first))
                 if len(packer.waiting) >= BUFFER or len(packer.rows) >= BUFFER:

@@ -55,7 +55,7 @@ def count_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents packed into training sequences of at most 1024 tokens."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_examples(read(spark, source_dir, "documents"), ranks).select(
+    return pack_examples(read(spark, source_dir, "documents").select("doc_id", "text"), ranks).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset")
 

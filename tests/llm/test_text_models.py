@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm import ngrams, quality, scoring
 from salesmart.llm.language import identify_languages
-from salesmart.llm.packing import pack_examples
+from salesmart.llm.packing import pack_examples, token_ids
 from salesmart.llm.quality import score_quality
 from salesmart.llm.scoring import score_texts
 from salesmart.llm.tokencount import TokenTransducer, token_count
@@ -44,6 +44,27 @@ def test_token_count_column_takes_nulls(spark):
     assert {r["doc_id"]: r["n"] for r in counted}[0] == 0 and len(counted) == len(ODD)
 
 
+@pytest.mark.parametrize("text", [
+    " " * 2_000_000, "a" + "\n" * 1_200_000 + " b", "\u3000" * 12_000 + "<|endoftext|>" + "\t" * 12_000 + "x",
+    "ab" * 1_000_000])
+def test_very_long_runs_have_the_ids_of_the_library(text):
+    library = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    assert token_ids(text, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")) == library.encode(
+        text, add_special_tokens=False).ids
+
+
+def test_sequences_keep_the_limit_on_tokens_with_loss(spark):
+    rows = [(i, "question " * (40 * i % 90), "answer " * (70 * i % 130)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, prompt string, text string")
+    packed = pack_examples(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"), max_tokens=128,
+                           max_segments=5, max_loss=48).toPandas()
+    limits = packed.groupby("sequence_id").agg({"length": "sum", "loss_tokens": "sum", "offset": "count"})
+    assert limits["length"].max() <= 128 and limits["loss_tokens"].max() == 48 and limits["offset"].max() <= 5
+    encode = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")).encode
+    loss = packed.groupby("doc_id")["loss_tokens"].sum()
+    assert [loss[i] for i, _, _ in rows] == [len(encode(text, add_special_tokens=False).ids) + 1 for _, _, text in rows]
+
+
 def test_packing_is_an_exact_round_trip(spark):
     texts = ODD + ["word " * n for n in (3, 900, 1023, 1024, 5000)]
     packed = pack_examples(docs_of(spark, texts), os.path.join(FOLDER, "byte_bpe_50k.tiktoken"),
