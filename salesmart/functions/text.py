@@ -53,11 +53,11 @@ def starts_with_text(c, prefix: str) -> Column:
 def starts_with_pattern(c, prefix: str | None) -> Column:
     """Case-insensitive prefix test whose ``%`` and ``_`` act as wildcards.
 
-    A missing prefix matches nothing.
+    Every other character, a backslash too, stands for itself. A missing prefix matches nothing.
     """
     if prefix is None:
         return F.lit(False)
-    return _col(c).ilike(prefix + "%")
+    return _col(c).ilike(prefix.replace("\\", "\\\\") + "%")
 
 
 def contains_text(c, text: str) -> Column:

@@ -5,7 +5,7 @@ for every batch. Here rows are grouped into buckets by a range of the key
 (``key div width``); keys that arrive together, such as recent orders, share
 a few buckets. A write merges the batch with the stored rows of only the
 buckets it touches and writes those buckets under a new version folder; its
-commit record lists them. A reader takes, per bucket, the latest committed
+commit record lists them, and which of them are empty. A reader takes, per bucket, the latest committed
 version, so a write stopped before its commit stays invisible and a rerun
 writes the same version again.
 
@@ -19,14 +19,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators.changefeed import latest_per_key
+from salesmart.operators.snapshots import read_commits
 
-_COMMIT_SCHEMA = T.StructType([T.StructField("buckets", T.ArrayType(T.LongType()), False)])
+_COMMIT_SCHEMA = T.StructType([T.StructField("buckets", T.ArrayType(T.LongType()), False),
+                               T.StructField("empty", T.ArrayType(T.LongType()), True)])
 _COMMIT_READ_SCHEMA = T.StructType(
     _COMMIT_SCHEMA.fields + [T.StructField("version", T.LongType(), True)])
 
@@ -52,13 +53,10 @@ class BucketedTable:
         return [r[0] for r in rows.select(self.bucket_of().alias("b")).distinct().collect()]
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_READ_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        return read_commits(self.spark, _COMMIT_READ_SCHEMA, f"{self.root}/_commits")
 
     def manifest(self) -> dict[int, int]:
-        """Latest committed version of every bucket (one small row per bucket).
+        """Latest committed version of every bucket with rows (one small row per bucket).
 
         Read once from the commit log and then kept up to date by this
         object's own commits (a table has one writer).
@@ -66,8 +64,11 @@ class BucketedTable:
         if self._manifest is None:
             commits = self._commits()
             rows = [] if commits is None else (
-                commits.select("version", F.explode("buckets").alias("bucket"))
-                .groupBy("bucket").agg(F.max("version").alias("version")).collect())
+                commits.select("version", "empty", F.explode("buckets").alias("bucket"))
+                .select("bucket", "version", F.array_contains("empty", F.col("bucket")).alias("empty"))
+                .groupBy("bucket").agg(F.max("version").alias("version"),
+                                       F.max_by("empty", "version").alias("empty"))
+                .where("empty is not true").collect())
             self._manifest = {r["bucket"]: r["version"] for r in rows}
         return dict(self._manifest)
 
@@ -123,23 +124,19 @@ class BucketedTable:
 
         Buckets listed but absent from ``rows`` become empty.
         """
-        # no extra shuffle: the rows arrive from a hash shuffle on the key (or
-        # a join that adaptive execution splits when skewed), so a bucket that
-        # one hot bucket key has filled (say, an order holding a third of all
-        # lines) is already spread over many tasks; sorting each task's rows by
-        # bucket keeps one open file per task at a time
+        # rebalanced by bucket, so that few tasks write to each one, and a bucket that one
+        # hot bucket key has filled (say, an order holding a third of all lines) is split
         (rows.select(*self.schema.names).withColumn("bucket", self.bucket_of())
-         .sortWithinPartitions("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.root}/version={version}"))
+         .hint("rebalance", "bucket").sortWithinPartitions("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/version={version}"))
         written = self.spark.read.schema(T.StructType(
             self.schema.fields + [T.StructField("bucket", T.LongType())])).parquet(
             f"{self.root}/version={version}")
         present = {r[0] for r in written.select("bucket").distinct().collect()}
-        for b in sorted(set(buckets) - present):
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
-                f"{self.root}/version={version}/bucket={b}")
-        record = self.spark.createDataFrame([(sorted(set(buckets)),)], _COMMIT_SCHEMA)
+        empty = sorted(set(buckets) - present)
+        record = self.spark.createDataFrame([(sorted(set(buckets)), empty)], _COMMIT_SCHEMA)
         record.write.mode("overwrite").parquet(f"{self.root}/_commits/version={version}")
         if self._manifest is not None:
-            self._manifest.update({b: version for b in buckets})
-
+            self._manifest.update({b: version for b in present})
+            for b in empty:
+                self._manifest.pop(b, None)

@@ -5,7 +5,7 @@ plans this as a per-key limit applied map-side before the shuffle
 (``WindowGroupLimit``), so a key holding a third of all rows sends at most one
 row per map task; and because the window names only the key and the version
 column, Catalyst still prunes every column a plan does not use down to the
-Parquet scan. ``one_per_key`` is an aggregation and combines map-side too.
+Parquet scan.
 """
 
 from __future__ import annotations
@@ -25,8 +25,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version_col: str) -> Data
     ranked = Window.partitionBy(*keys).orderBy(F.col(version_col).desc())
     return (df.withColumn("_rank", F.row_number().over(ranked))
             .where(F.col("_rank") == 1).drop("_rank"))
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for feeds whose rows with equal keys are identical."""
-    return df.dropDuplicates(list(keys))

@@ -31,6 +31,16 @@ _COMMIT_READ_SCHEMA = T.StructType(
     _COMMIT_SCHEMA.fields + [T.StructField("version", T.LongType(), True)])
 
 
+def read_commits(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The commit records below ``path``; None before the first one. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class SnapshotStore:
     """A folder of tables published together under increasing versions."""
 
@@ -45,10 +55,7 @@ class SnapshotStore:
         return f"{self.root}/{table}/version={version}"
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMIT_READ_SCHEMA).parquet(self._commit_dir())
-        except AnalysisException:
-            return None
+        return read_commits(self.spark, _COMMIT_READ_SCHEMA, self._commit_dir())
 
     def latest_version(self) -> int | None:
         commits = self.commits()

@@ -109,11 +109,14 @@ def customer_segments(rfm: DataFrame, k: int = 4, seed: int = 7,
 
     Clustering runs until the centres settle, or raises an error after ``max_rounds``.
     Segments are renumbered 0..k-1 by descending mean value of their members,
-    so segment 0 is always the most valuable one.
+    so segment 0 is always the most valuable one. No customers have no segments.
     """
     checkpoint_root(rfm.sparkSession)
     logged = rfm.select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"_log_{c}")
                                for c in SEGMENT_FEATURES]).checkpoint()
+    if logged.isEmpty():
+        return rfm.select("customer_id", "customer_name", *SEGMENT_FEATURES,
+                          F.lit(None).cast("int").alias("segment"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_log_{c}" for c in SEGMENT_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
@@ -223,11 +226,15 @@ def predict_ship_days(examples: DataFrame, reg_param: float = 0.01) -> DataFrame
     Returns order_id, ship_days (null until the order ships), held_out,
     predicted_ship_days and baseline_ship_days (the training mean). The model
     never sees the held-out orders, so they show its accuracy against the
-    constant baseline.
+    constant baseline. Until an order has shipped, predictions are null.
     """
     checkpoint_root(examples.sparkSession)
     examples = examples.checkpoint()
     train = examples.where(F.col("ship_days").isNotNull() & ~F.col("held_out"))
+    if train.isEmpty():
+        unknown = F.lit(None).cast("double")
+        return examples.select("order_id", "ship_days", "held_out", unknown.alias("predicted_ship_days"),
+                               unknown.alias("baseline_ship_days"))
     encoded = [f"_{c}_vec" for c in SHIP_FEATURES_CATEGORICAL]
     pipeline = Pipeline(stages=[
         OneHotEncoder(inputCols=SHIP_FEATURES_CATEGORICAL, outputCols=encoded,

@@ -11,6 +11,7 @@ from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.plans import history, quality, tables
+from salesmart.plans.tables import ORDERS_PER_BUCKET
 from salesmart.streaming.feeds import run_available, use_disk_state
 
 
@@ -61,6 +62,7 @@ def stream_store_sales_totals(feed: DataFrame, store: SnapshotStore,
               .agg(F.count(F.lit(1)).alias("order_lines"), F.sum("qty").alias("copies")))
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # computing it again would run the streaming state again
         stored = store.read("store_totals")
         fresh = batch.select("store_id", F.col("order_lines").cast("bigint"),
                              F.col("copies").cast("bigint"))
@@ -68,6 +70,7 @@ def stream_store_sales_totals(feed: DataFrame, store: SnapshotStore,
                                                        "left_anti")
         store.write({"store_totals": fresh if kept is None else kept.unionByName(fresh)},
                     batch_id)
+        batch.unpersist()
 
     run_available(totals.writeStream.outputMode("update")
                   .foreachBatch(_once_per_batch(store, step)), checkpoint)
@@ -105,8 +108,6 @@ def _orders_and_lines(order_feed: DataFrame, line_feed: DataFrame) -> DataFrame:
     return orders.unionByName(lines)
 
 
-ORDERS_PER_BUCKET = 100_000
-
 ORDER_STATE = T.StructType([
     T.StructField("order_id", T.LongType()), T.StructField("order_day", T.DateType()),
     T.StructField("modified_at", T.TimestampNTZType())])
@@ -202,11 +203,7 @@ def stream_daily_order_value(order_feed: DataFrame, line_feed: DataFrame, root:
 
     run_available(_orders_and_lines(order_feed, line_feed).writeStream.foreachBatch(step),
                   checkpoint)
-    stored = partial.read()
-    if stored is None:
-        return spark.createDataFrame([], "order_day date, orders bigint, units bigint, "
-                                         "discounted_value decimal(38,4)")
-    return (stored.groupBy("order_day")
+    return (partial.read().groupBy("order_day")
             .agg(F.sum("orders").cast("bigint").alias("orders"),
                  F.sum("units").cast("bigint").alias("units"),
                  F.sum("discounted_value").cast(TOTAL_TYPE).alias("discounted_value")))
@@ -241,8 +238,7 @@ def stream_quarantine_order_lines(order_feed: DataFrame, line_feed: DataFrame,
 
     run_available(_orders_and_lines(order_feed, line_feed).writeStream.foreachBatch(step),
                   checkpoint)
-    stored = held.read()
-    return stored if stored is not None else spark.createDataFrame([], REASONS)
+    return held.read()
 
 
 STATUS_CHANGES = T.StructType([

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import analytics, inputs
 from salesmart.sources import read_source
+from tests.builders import table, ts
 
 
 def current(spark, d):
@@ -98,3 +99,14 @@ def test_every_current_order_gets_ship_days_predicted(spark, small_dir):
     assert {r.order_id for r in predictions if r.ship_days is None} == waiting
     assert all(r.predicted_ship_days is not None for r in predictions)
     assert not any(r.held_out for r in predictions if r.ship_days is None)
+
+
+def test_models_take_tables_without_rows(spark):
+    no_customers = spark.createDataFrame([], "customer_id long, customer_name string, recency_days double, "
+                                             "frequency double, monetary double")
+    assert analytics.customer_segments(no_customers).collect() == []
+    orders = table(spark, "order_headers", [dict(order_id=1, order_date=ts(2012, 1, 1))])
+    examples = analytics.ship_day_examples(orders, table(spark, "order_lines", []))
+    waiting = analytics.predict_ship_days(examples).collect()
+    assert [(r.order_id, r.predicted_ship_days) for r in waiting] == [(1, None)]
+    assert analytics.predict_ship_days(examples.limit(0)).collect() == []

@@ -87,6 +87,12 @@ def test_prefix_pattern(spark):
         False, True, False, None]
 
 
+def test_a_backslash_in_a_pattern_stands_for_itself(spark):
+    rows = [("C\\x%",), ("C\\y",), ("Cx",), ("C%",)]
+    for pattern, found in [("c\\", [1, 1, 0, 0]), ("C\\x", [1, 0, 0, 0]), ("c\\%", [1, 1, 0, 0]), ("%x", [1, 0, 1, 0])]:
+        assert one(spark, starts_with_pattern("c", pattern), rows, "c string") == list(map(bool, found))
+
+
 def test_digit_class_needs_a_digit(spark):
     rows = [("Road Tire 7",), ("Road Tire X",), ("Tire 7",)]
     expr = F.col("n").rlike("[0-9]") & (blank_count("n") == 2)

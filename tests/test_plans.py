@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart import jobs
 
@@ -64,9 +65,14 @@ def test_share_scans_three_order_columns_once(spark, small_dir):
 
 
 def test_dense_keys_avoid_a_single_partition_sort(spark, small_dir):
-    text = plan_text(jobs.load_order_lines(spark, small_dir))
-    assert "rangepartitioning(order_id" in text
-    assert "row_number" not in text
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # a small table is one otherwise
+    lines = jobs.load_order_lines(spark, small_dir)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert "row_number" not in plan_text(lines)
+    place = F.struct("order_id", "line_id")
+    stored = spark.read.parquet(*lines.inputFiles()).groupBy(F.input_file_name())
+    ranges = sorted((r[1], r[2]) for r in stored.agg(F.min(place), F.max(place)).collect())
+    assert len(ranges) > 1 and all(last < first for (_, last), (first, _) in zip(ranges, ranges[1:]))
 
 
 def test_line_scans_read_only_needed_columns(spark, small_dir):
