@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import allocation, analytics, history, inputs, loads, marts, quality, reports, routines, tables
+from salesmart.plans import allocation, analytics, history, identity, inputs, loads, marts, quality, reports, routines, tables
 from salesmart.sources import read_source
 
 
@@ -553,3 +553,7 @@ def allocate_open_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_association_rules(read_source(spark, source_dir, "order_lines"))
+
+
+def link_person_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return identity.link_person_records(read_source(spark, source_dir, "people"))
