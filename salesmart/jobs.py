@@ -9,9 +9,13 @@ pass other DataFrames, parameters or output folders.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import allocation, analytics, history, identity, inputs, loads, marts, quality, reports, routines, tables
+from salesmart.operators.snapshots import SnapshotStore
+from salesmart.plans import allocation, analytics, catalogue, history, identity, inputs, loads, marts, quality, reports, routines, tables
+from salesmart.session import new_work_dir
 from salesmart.sources import read_source
 
 
@@ -557,3 +561,20 @@ def product_association_rules(spark: SparkSession, source_dir: str) -> DataFrame
 
 def link_person_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.link_person_records(read_source(spark, source_dir, "people"))
+
+
+def search_catalogue(spark: SparkSession, source_dir: str,
+                     texts: Sequence[str] = ("Frnt Brakes", "silent harbuor"),
+                     index_dir: str | None = None) -> DataFrame:
+    """Products and titles for search texts. An index found below ``index_dir`` is reused."""
+    index = SnapshotStore(spark, index_dir or new_work_dir(spark, "search_catalogue"))
+    if index.latest_version() is None:
+        r = _reader(spark, source_dir)
+        catalogue.write_search_index(catalogue.catalogue_entries(r("products"), r("titles")), index)
+    return catalogue.search_index(index, texts)
+
+
+def stream_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    _, checkpoint, root = _stream_dirs(spark, "stream_order_backlog")
+    return streams.stream_order_backlog(_feed(spark, source_dir, "order_headers"), root, checkpoint)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.money import TOTAL_TYPE, line_value
 from salesmart.operators.buckets import BucketedTable
+from salesmart.operators.changefeed import signed_changes
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.plans import history, quality, tables
@@ -272,3 +273,54 @@ def stream_order_status_changes(feed: DataFrame, root: str, checkpoint: str,
 
     run_available(feed.writeStream.foreachBatch(step), checkpoint)
     return counts.read().groupBy("change_day", "status").agg(F.sum("orders").alias("orders"))
+
+
+BACKLOG_ORDERS = T.StructType([SOURCE_SCHEMAS["order_headers"][n] for n in (
+    "order_id", "modified_at", "territory_id", "order_date", "ship_date", "total_due")])
+
+
+def stream_order_backlog(feed: DataFrame, root: str, checkpoint: str,
+                         width: int = ORDERS_PER_BUCKET) -> DataFrame:
+    """Unshipped orders per territory, their value and the oldest of them, kept while versions arrive.
+
+    A newer version takes back what the stored one added and adds its own. Totals are kept per
+    territory and order date, so the oldest order is known again once an older one has left.
+
+    Each micro-batch is written in three steps under its number: its changes, the orders they
+    were found against, the new totals. A replayed batch goes on after the last step
+    that was finished, so it neither loses a change nor counts one twice.
+    """
+    spark = feed.sparkSession
+    orders = BucketedTable(spark, f"{root}/orders", "order_id", width, BACKLOG_ORDERS)
+    changes, totals = SnapshotStore(spark, f"{root}/changes"), SnapshotStore(spark, f"{root}/totals")
+    place = ["territory_id", "order_date"]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy(*place).agg(F.sum("orders").alias("orders"),
+                                         F.sum("value").cast(TOTAL_TYPE).alias("value"))
+                .where((F.col("orders") != 0) | (F.col("value") != 0)))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if totals.is_committed(batch_id):
+            return
+        batch = batch.select(*BACKLOG_ORDERS.names)
+        touched = orders.touched(batch)
+        if not changes.is_committed(batch_id):
+            stored = orders.read(touched).join(batch.select("order_id").distinct(), "order_id", "left_semi")
+            signed = signed_changes(batch, stored, "order_id", "modified_at").where("ship_date is null")
+            changes.write({"backlog": summed(signed.select(
+                *place, F.col("sign").cast("long").alias("orders"),
+                (F.col("sign") * F.col("total_due")).alias("value")))}, batch_id)
+        if not orders.is_committed(batch_id):
+            orders.upsert_latest(batch, "modified_at", batch_id, touched)
+        fresh, before = changes.read("backlog", batch_id), totals.read("backlog")
+        totals.write({"backlog": fresh if before is None else summed(before.unionByName(fresh))}, batch_id)
+
+    run_available(feed.writeStream.foreachBatch(step), checkpoint)
+    backlog = totals.read("backlog")
+    if backlog is None:
+        return spark.createDataFrame([], "territory_id int, orders bigint, backlog_value decimal(38,4), "
+                                         "oldest_order timestamp_ntz")
+    return backlog.groupBy("territory_id").agg(
+        F.sum("orders").alias("orders"), F.sum("value").cast(TOTAL_TYPE).alias("backlog_value"),
+        F.min("order_date").alias("oldest_order"))
