@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.snapshots import SnapshotStore
-from salesmart.plans import allocation, analytics, catalogue, history, identity, inputs, loads, marts, quality, reports, routines, tables
+from salesmart.plans import allocation, analytics, catalogue, history, identity, inputs, loads, marts, quality, reports, routines, tables, trends
 from salesmart.session import new_work_dir
 from salesmart.sources import read_source
 
@@ -578,3 +578,19 @@ def stream_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     from salesmart.streaming import jobs as streams
     _, checkpoint, root = _stream_dirs(spark, "stream_order_backlog")
     return streams.stream_order_backlog(_feed(spark, source_dir, "order_headers"), root, checkpoint)
+
+
+def estimate_shipping_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.estimate_shipping_times(current_orders(spark, source_dir))
+
+
+def report_department_headcount_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.report_department_headcount_history(read_source(spark, source_dir, "people"))
+
+
+def report_sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return trends.report_sales_subtotals(
+        current_orders(spark, source_dir),
+        _lines(spark, source_dir, ["order_id", "product_id", "order_qty", "unit_price", "unit_discount"]),
+        r("products"), r("product_classes"))

@@ -1,6 +1,7 @@
 """Mart builds: stage the loads, check every rule, quarantine failures, publish.
 
-Each table has a rule set: required columns, text widths (counted after
+Each table declares its columns with their types; a load that yields others is
+rejected before anything is written. It also has a rule set: required columns, text widths (counted after
 trailing blanks are removed), an optional key that must not repeat, and
 references to parent tables. Parents are checked before children, and a
 child's reference must point to a *published* parent row, so a quarantined
@@ -40,6 +41,7 @@ class Reference:
 class TableRules:
     name: str
     staged: DataFrame
+    columns: str  # declared names and types, as in "id long, name string"
     required: Sequence[str] = ()
     widths: dict = field(default_factory=dict)
     key: Sequence[str] = ()
@@ -47,6 +49,19 @@ class TableRules:
     text_keys: bool = False
 
 
+class ColumnTypeError(TypeError):
+    """A load yields other columns or types than its table declares."""
+
+
+def check_columns(rules: TableRules) -> None:
+    """Raise an error unless the staged rows have the declared columns, in order and type."""
+    declared = {f.name: f.dataType.simpleString() for f in T.StructType.fromDDL(rules.columns)}
+    staged = dict(rules.staged.dtypes)
+    if list(declared.items()) != list(staged.items()):
+        differing = sorted(set(declared.items()) ^ set(staged.items())) or "their order"
+        raise ColumnTypeError(f"table {rules.name} declares {rules.columns}; the load differs in {differing}")
+
+
 def _key_part(df: DataFrame, c: str, text_keys: bool) -> Column:
     col = F.col(c)
     if text_keys and df.schema[c].dataType.simpleString() == "string":
@@ -129,6 +144,8 @@ def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     Returns table_name, rows_written, rows_quarantined, counted from the
     written files.
     """
+    for rules in tables:
+        check_columns(rules)
     spark = tables[0].staged.sparkSession
     version = store.next_version()
     published: dict[str, DataFrame] = {}
@@ -167,15 +184,22 @@ def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
 def territory_rules(products: DataFrame, orders: DataFrame, lines: DataFrame) -> list[TableRules]:
     return [
         TableRules("products", products,
+                   "product_id long, name string, product_number string, color string, "
+                   "category_name string, weight decimal(18,2)",
                    required=["product_id", "name", "product_number", "category_name"],
                    widths={"name": 50, "product_number": 50, "color": 15, "category_name": 50}),
         TableRules("orders", orders,
+                   "order_id long, order_date timestamp_ntz, ship_date timestamp_ntz, "
+                   "customer_first_name string, customer_last_name string, territory_name string, "
+                   "territory_group string, ship_method string",
                    required=["order_id", "order_date", "customer_first_name",
                              "customer_last_name", "territory_name", "territory_group",
                              "ship_method"],
                    widths={"customer_first_name": 50, "customer_last_name": 50,
                            "territory_name": 50, "territory_group": 50, "ship_method": 50}),
         TableRules("order_lines", lines,
+                   "line_key long, order_id long, product_id long, unit_price decimal(19,4), "
+                   "order_qty smallint, unit_discount decimal(19,4)",
                    required=["line_key", "order_id", "product_id", "unit_price", "order_qty",
                              "unit_discount"],
                    references=[Reference(["order_id"], "orders", ["order_id"]),
@@ -187,14 +211,21 @@ def seller_rules(salespeople: DataFrame, products: DataFrame, orders: DataFrame,
                  lines: DataFrame) -> list[TableRules]:
     return [
         TableRules("salespeople", salespeople,
+                   "salesperson_id long, first_name string, last_name string, job_title string, "
+                   "email string",
                    required=["salesperson_id", "first_name", "last_name", "job_title"],
                    widths={"first_name": 50, "last_name": 50, "job_title": 50, "email": 50},
                    key=["salesperson_id"]),
         TableRules("products", products,
+                   "product_id long, name string, product_number string, color string, "
+                   "subcategory_name string",
                    required=["product_id", "name", "product_number", "subcategory_name"],
                    widths={"name": 50, "product_number": 25, "color": 15,
                            "subcategory_name": 50}),
         TableRules("orders", orders,
+                   "order_id long, order_date timestamp_ntz, ship_date timestamp_ntz, "
+                   "credit_card_id long, customer_first_name string, customer_last_name string, "
+                   "ship_city string, salesperson_id long, ship_method string",
                    required=["order_id", "order_date", "customer_first_name",
                              "customer_last_name", "ship_city", "ship_method"],
                    widths={"customer_first_name": 50, "customer_last_name": 50,
@@ -202,6 +233,8 @@ def seller_rules(salespeople: DataFrame, products: DataFrame, orders: DataFrame,
                    references=[Reference(["salesperson_id"], "salespeople",
                                          ["salesperson_id"])]),
         TableRules("order_lines", lines,
+                   "order_id long, product_id long, unit_price decimal(19,4), order_qty smallint, "
+                   "unit_discount decimal(19,4), offer_description string, line_key long",
                    required=["order_id", "product_id", "unit_price", "order_qty",
                              "unit_discount", "offer_description", "line_key"],
                    widths={"offer_description": 255},
@@ -214,17 +247,26 @@ def books_rules(employees: DataFrame, titles: DataFrame, stores: DataFrame,
                 sales: DataFrame) -> list[TableRules]:
     return [
         TableRules("employees", employees,
+                   "employee_id string, first_name string, last_name string, "
+                   "hire_date timestamp_ntz, job_title string",
                    required=["employee_id", "first_name", "last_name", "hire_date", "job_title"],
                    widths={"employee_id": 9, "first_name": 20, "last_name": 20, "job_title": 50},
                    key=["employee_id"], text_keys=True),
-        TableRules("titles", titles, required=["title_id", "title", "type"],
+        TableRules("titles", titles,
+                   "title_id string, title string, type string, price decimal(19,4), "
+                   "pub_name string, pub_city string, pub_country string",
+                   required=["title_id", "title", "type"],
                    widths={"title_id": 6, "title": 80, "type": 12, "pub_name": 40,
                            "pub_city": 20, "pub_country": 30},
                    key=["title_id"], text_keys=True),
-        TableRules("stores", stores, required=["store_id"],
+        TableRules("stores", stores,
+                   "store_id string, store_name string, city string",
+                   required=["store_id"],
                    widths={"store_id": 4, "store_name": 40, "city": 40},
                    key=["store_id"], text_keys=True),
         TableRules("store_sales", sales,
+                   "store_id string, ord_num string, title_id string, ord_date timestamp_ntz, "
+                   "qty smallint",
                    required=["store_id", "ord_num", "title_id", "ord_date", "qty"],
                    widths={"ord_num": 20, "store_id": 4, "title_id": 6},
                    key=["ord_num", "store_id", "title_id"], text_keys=True,

@@ -4,7 +4,12 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from salesmart import jobs
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.plans import marts
 
@@ -52,16 +57,28 @@ def test_territory_lines_need_published_parents(spark, scratch_dir):
                                       (2, "Q", "C2", "x" * 16, "Cat", None)],
                                      "product_id long, name string, product_number string, "
                                      "color string, category_name string, weight decimal(18,2)")
-    when = dt.datetime(2013, 1, 1)
+    when, one, none = dt.datetime(2013, 1, 1), Decimal(1), Decimal(0)
     orders = spark.createDataFrame([(10, when, None, "A", "B", "T", "G", "S")],
                                    "order_id long, order_date timestamp_ntz, "
                                    "ship_date timestamp_ntz, customer_first_name string, "
                                    "customer_last_name string, territory_name string, "
                                    "territory_group string, ship_method string")
-    lines = spark.createDataFrame([(1, 10, 1, 1.0, 1, 0.0), (2, 10, 2, 1.0, 1, 0.0),
-                                   (3, 11, 1, 1.0, 1, 0.0), (4, 10, 1, 1.0, 1, None)],
+    lines = spark.createDataFrame([(1, 10, 1, one, 1, none), (2, 10, 2, one, 1, none),
+                                   (3, 11, 1, one, 1, none), (4, 10, 1, one, 1, None)],
                                   "line_key long, order_id long, product_id long, "
-                                  "unit_price double, order_qty int, unit_discount double")
+                                  "unit_price decimal(19,4), order_qty smallint, "
+                                  "unit_discount decimal(19,4)")
     store = SnapshotStore(spark, os.path.join(scratch_dir, "territory"))
     got = counts(marts.build_mart(store, marts.territory_rules(products, orders, lines)))
     assert got == {"products": (1, 1), "orders": (1, 0), "order_lines": (1, 3)}
+
+
+@pytest.mark.parametrize("column, value", [("price", "double(price)"), ("title_id", "binary(title_id)"), ("extra", "1")])
+def test_a_load_of_another_type_is_rejected_before_anything_is_written(spark, small_dir, scratch_dir, column, value):
+    r = {name: getattr(jobs, f"load_{name}")(spark, small_dir) for name in
+         ("employees", "titles", "stores", "store_sales")}
+    store = SnapshotStore(spark, os.path.join(scratch_dir, "books"))
+    rules = marts.books_rules(r["employees"], r["titles"].withColumn(column, F.expr(value)), r["stores"], r["store_sales"])
+    with pytest.raises(marts.ColumnTypeError, match="titles"):
+        marts.build_mart(store, rules)
+    assert store.latest_version() is None and not os.path.exists(store.table_path("employees", 0))
