@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators import layout
 from salesmart.operators.snapshots import SnapshotStore
 from salesmart.plans import allocation, analytics, catalogue, history, identity, inputs, loads, marts, quality, reports, routines, tables, trends
 from salesmart.session import new_work_dir
@@ -594,3 +595,11 @@ def report_sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
         current_orders(spark, source_dir),
         _lines(spark, source_dir, ["order_id", "product_id", "order_qty", "unit_price", "unit_discount"]),
         r("products"), r("product_classes"))
+
+
+def write_order_lines_search_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the distinct lines so that searches by product and by order are both fast."""
+    lines = distinct_order_lines(spark, source_dir)
+    path = new_work_dir(spark, "write_order_lines_search_layout")
+    layout.write_search_layout(lines, ["product_id", "order_id"], path)
+    return spark.read.schema(lines.schema).parquet(path)
