@@ -15,6 +15,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.session import stored
+
 SLICE_BITS = 8
 GROUP_BYTES = 256 * 1024
 
@@ -30,6 +32,7 @@ def curve_place(slices: Sequence[Column], bits: int = SLICE_BITS) -> Column:
 
 def write_search_layout(rows: DataFrame, columns: Sequence[str], path: str) -> None:
     """Write ``rows`` so that searches on each of the numeric ``columns`` skip most of them."""
+    rows = stored(rows, "search_layout")  # read three times: for the slices, the ranges and the copy
     shares = [i / (1 << SLICE_BITS) for i in range(1, 1 << SLICE_BITS)]
     cuts = rows.agg(*(F.percentile_approx(F.col(c).cast("double"), shares, 10_000).alias(c)
                       for c in columns)).first()
