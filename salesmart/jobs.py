@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import layout
 from salesmart.operators.snapshots import SnapshotStore
-from salesmart.plans import allocation, analytics, catalogue, history, identity, inputs, loads, marts, quality, reports, routines, tables, trends
+from salesmart.plans import allocation, analytics, catalogue, history, identity, inputs, loads, marts, quality, references, reports, routines, stock, tables, trends
 from salesmart.session import new_work_dir
-from salesmart.sources import read_source
+from salesmart.sources import SOURCE_SCHEMAS, read_source
 
 
 def _reader(spark: SparkSession, source_dir: str):
@@ -603,3 +603,33 @@ def write_order_lines_search_layout(spark: SparkSession, source_dir: str) -> Dat
     path = new_work_dir(spark, "write_order_lines_search_layout")
     layout.write_search_layout(lines, ["product_id", "order_id"], path)
     return spark.read.schema(lines.schema).parquet(path)
+
+
+def report_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.report_customer_retention(current_orders(spark, source_dir))
+
+
+def detect_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.detect_price_changes(read_source(spark, source_dir, "purchase_lines"))
+
+
+def report_stock_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return stock.report_stock_value(r("products"), r("purchase_lines"))
+
+
+def report_store_inventory_turns(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _reader(spark, source_dir)
+    return stock.report_store_inventory_turns(r("book_sales"), r("store_stock"))
+
+
+def discover_table_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between the columns of all raw tables, declared or not."""
+    return references.discover_table_references(
+        {name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
+
+
+def stream_overdue_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from salesmart.streaming import jobs as streams
+    _, checkpoint, root = _stream_dirs(spark, "stream_overdue_orders")
+    return streams.stream_overdue_orders(_feed(spark, source_dir, "order_headers"), root, checkpoint)

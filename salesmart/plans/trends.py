@@ -1,4 +1,4 @@
-"""Reports over time and over levels: shipping times, headcounts and sales with subtotals."""
+"""Reports over time and over levels: shipping times, headcounts, subtotals, retention and price levels."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import days_crossed
-from salesmart.functions.money import TOTAL_TYPE, line_value
+from salesmart.functions.money import TOTAL_TYPE, line_value, round_percent
+from salesmart.plans.inputs import distinct_purchase_lines
 
 
 def estimate_shipping_times(current_orders: DataFrame) -> DataFrame:
@@ -86,3 +87,78 @@ def report_sales_subtotals(current_orders: DataFrame, distinct_lines: DataFrame,
             .agg(summed.alias("summed"), F.sum("units").alias("units"),
                  F.coalesce(F.sum("value"), F.lit(0)).cast(TOTAL_TYPE).alias("sales_value"))
             .where(F.col("units").isNotNull()))
+
+
+def report_customer_retention(current_orders: DataFrame) -> DataFrame:
+    """Of the customers won in a month, how many ordered again in each later month.
+
+    Orders are reduced to one row per customer and month at once, so a customer with very
+    many orders has no more rows than there are months.
+    """
+    active = (current_orders.where("customer_id is not null")
+              .select("customer_id", F.trunc("order_date", "month").alias("month")).distinct())
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    per_month = (active.withColumn("cohort_month", first)
+                 .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_after"))
+                 .agg(F.count("*").alias("customers")))
+    won = F.max(F.when(F.col("months_after") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return (per_month.withColumn("cohort_size", won)
+            .withColumn("percent", round_percent("customers", "cohort_size")))
+
+
+def detect_price_changes(purchase_lines: DataFrame) -> DataFrame:
+    """Periods of one purchase price level per product, found by optimal segmentation.
+
+    A product's mean prices per month are divided into periods so that the squared differences
+    to each period's mean, plus a penalty for every period, add up to the least. The
+    penalty is 3 ln(n) times the noise, taken from the steps between neighbouring months, so it
+    follows the scale of the prices. Ties go to fewer periods, then to earlier changes.
+
+    Lines are reduced to months first; a product then has a short series, which is solved
+    from its end: the best division of what follows a month is known when that month is reached.
+    """
+    lines = distinct_purchase_lines(purchase_lines.select(
+        "purchase_order_id", "line_no", "product_id", "order_date", "unit_price"))
+    # divided as decimals, so that months of one price have exactly equal means
+    months = (lines.groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+              .agg((F.sum("unit_price") / F.count("unit_price")).cast("double").alias("price"))
+              .where("price is not null"))
+    product = Window.partitionBy("product_id")
+    in_time = product.orderBy("month")
+    step = F.col("price") - F.lag("price").over(in_time)
+    centred = F.col("price") - F.avg("price").over(product)
+    series = (months.select("product_id", "month", "price", step.alias("step"), centred.alias("x"))
+              .groupBy("product_id")
+              .agg(F.sort_array(F.collect_list(F.struct("month", "price", "x"))).alias("months"),
+                   (F.avg(F.col("step") * F.col("step")) / 2).alias("noise"))
+              .withColumn("noise", F.when(F.col("noise") > 0, F.col("noise")).otherwise(1.0)))
+
+    def running(value):
+        return F.aggregate("months", F.array(F.lit(0.0)), lambda sums, m: F.concat(
+            sums, F.array(F.element_at(sums, -1) + value(m))))
+
+    def best_from(solved, start):
+        """The best division of the months from ``start`` on; ``solved`` has those of later months."""
+        def ending(rest, later):
+            end = start + later + 1
+            total = F.get("sums", end) - F.get("sums", start)
+            spread = F.get("squares", end) - F.get("squares", start) - total * total / (end - start)
+            cost = spread / F.col("noise") + 3 * F.log(F.size("months")) + rest["cost"]
+            return F.struct(F.round(cost, 9).alias("cost"), (rest["periods"] + 1).alias("periods"),
+                            F.concat(F.array(end), rest["ends"]).alias("ends"))
+        return F.array_min(F.transform(solved, ending))
+
+    nothing = F.struct(F.lit(0.0).alias("cost"), F.lit(0).alias("periods"),
+                       F.array().cast("array<int>").alias("ends"))
+    solved = F.aggregate(F.sequence(F.size("months") - 1, F.lit(0), F.lit(-1)), F.array(nothing),
+                         lambda later, start: F.concat(F.array(best_from(later, start)), later))
+    ends = (series.withColumn("sums", running(lambda m: m["x"]))
+            .withColumn("squares", running(lambda m: m["x"] * m["x"]))
+            .withColumn("ends", F.get(solved, F.lit(0))["ends"]))
+    periods = ends.select("product_id", F.explode(F.transform("ends", lambda end, i: F.slice(
+        "months", F.when(i == 0, 0).otherwise(F.get("ends", i - 1)) + 1,
+        end - F.when(i == 0, 0).otherwise(F.get("ends", i - 1))))).alias("period"))
+    price = F.aggregate("period", F.lit(0.0), lambda total, m: total + m["price"]) / F.size("period")
+    return (periods.select("product_id", F.get("period", F.lit(0))["month"].alias("first_month"),
+                           F.element_at("period", -1)["month"].alias("last_month"), price.alias("price"))
+            .withColumn("previous_price", F.lag("price").over(product.orderBy("first_month"))))

@@ -79,6 +79,9 @@ SOURCE_SCHEMAS = {
         ("store_id", T.StringType()), ("ord_num", T.StringType()),
         ("title_id", T.StringType()), ("ord_date", _ts), ("qty", T.ShortType()),
         ("payterms", T.StringType())),
+    "store_stock": _fields(
+        ("count_id", T.LongType()), ("store_id", T.StringType()), ("title_id", T.StringType()),
+        ("stock_date", _ts), ("shelf", T.StringType()), ("copies", T.IntegerType())),
     "incomes": _fields(
         ("income_id", T.LongType()), ("person_id", T.LongType()), ("pay_month", _ts),
         ("employer", T.StringType()), ("gross", _money), ("net", _money)),

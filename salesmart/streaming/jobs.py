@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.functions.dates import timestamp_literal
 from salesmart.functions.money import TOTAL_TYPE, line_value
 from salesmart.operators.buckets import BucketedTable
 from salesmart.operators.changefeed import signed_changes
@@ -324,3 +325,53 @@ def stream_order_backlog(feed: DataFrame, root: str, checkpoint: str,
     return backlog.groupBy("territory_id").agg(
         F.sum("orders").alias("orders"), F.sum("value").cast(TOTAL_TYPE).alias("backlog_value"),
         F.min("order_date").alias("oldest_order"))
+
+
+DUE_ORDERS = T.StructType([SOURCE_SCHEMAS["order_headers"][n] for n in (
+    "order_id", "customer_id", "due_date", "ship_date", "modified_at")])
+ALERTS = T.StructType(DUE_ORDERS.fields[:4])
+
+
+def stream_overdue_orders(feed: DataFrame, root: str, checkpoint: str,
+                          width: int = ORDERS_PER_BUCKET) -> DataFrame:
+    """Alerts for orders not shipped by their due date, kept while versions arrive.
+
+    The feed's clock is the largest ``modified_at`` read so far. An order of which nothing more
+    arrives must still raise its alert once the clock passes its due date, so every bucket of
+    orders notes when its next order falls due. A micro-batch judges anew only the buckets it
+    touches and those whose time has come, which also withdraws alerts that a late version
+    disproves. Each step is stored under the number of its micro-batch; after a stop, the steps that
+    were finished are not done again.
+    """
+    spark = feed.sparkSession
+    orders = BucketedTable(spark, f"{root}/orders", "order_id", width, DUE_ORDERS)
+    alerts = BucketedTable(spark, f"{root}/alerts", "order_id", width, ALERTS)
+    watch = SnapshotStore(spark, f"{root}/watch")
+    unshipped = F.col("ship_date").isNull() | (F.col("ship_date") > F.col("due_date"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        if watch.is_committed(batch_id):
+            return
+        batch = batch.select(*DUE_ORDERS.names)
+        touched = orders.touched(batch)
+        if not touched:
+            return
+        if not orders.is_committed(batch_id):
+            orders.upsert_latest(batch, "modified_at", batch_id, touched)
+        clock, due = batch.agg(F.max("modified_at")).first()[0], watch.read("next_due")
+        if due is not None:
+            clock = max(clock, watch.read("clock").first()[0])
+            passed = due.where(F.col("next_due") < timestamp_literal(clock)).select("bucket").collect()
+            touched = sorted({*touched, *(row[0] for row in passed)})
+        now = timestamp_literal(clock)
+        waiting = orders.read(touched).where(unshipped)
+        if not alerts.is_committed(batch_id):
+            alerts.replace_buckets(waiting.where(F.col("due_date") < now), touched, batch_id)
+        fresh = (waiting.where(F.col("due_date") >= now).groupBy(orders.bucket_of().alias("bucket"))
+                 .agg(F.min("due_date").alias("next_due")))
+        if due is not None:
+            fresh = fresh.unionByName(due.where(~F.col("bucket").isin(touched)))
+        watch.write({"clock": spark.range(1).select(now.alias("clock")), "next_due": fresh}, batch_id)
+
+    run_available(feed.writeStream.foreachBatch(step), checkpoint)
+    return alerts.read()

@@ -7,7 +7,8 @@ import pytest
 from salesmart.session import build_session
 
 TABLES = ["product_classes", "products", "offers", "people", "order_headers", "order_lines",
-          "purchase_lines", "titles", "title_patches", "stores", "book_sales", "incomes"]
+          "purchase_lines", "titles", "title_patches", "stores", "book_sales", "store_stock",
+          "incomes"]
 
 
 def data_root() -> str:
