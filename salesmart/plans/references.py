@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,13 +53,13 @@ def discover_table_references(sources: Mapping[str, DataFrame], least_percent: i
     pairs = (shared.select("child", F.explode("parents").alias("parent"), "rows", "values")
              .groupBy("child", "parent").agg(F.sum("rows").alias("rows"), F.sum("values").alias("values")))
     # a column paired with itself gives its totals
-    totals = pairs.where("child = parent")
-    children = totals.select("child", F.col("rows").alias("child_rows"))
-    parents = totals.select("parent", F.col("values").alias("parent_values"))
+    own = F.col("child") == F.col("parent")
+    child_rows = F.max(F.when(own, F.col("rows"))).over(Window.partitionBy("child"))
+    parent_values = F.max(F.when(own, F.col("values"))).over(Window.partitionBy("parent"))
     names = F.array(*(F.struct(F.lit(name).alias("table"), F.lit(field.name).alias("column"))
                       for name, field in columns))
-    return (pairs.where("child != parent").join(children, "child").join(parents, "parent")
-            .where(F.col("rows") * 100 >= F.col("child_rows") * least_percent)
+    return (pairs.withColumns({"child_rows": child_rows, "parent_values": parent_values})
+            .where(~own).where(F.col("rows") * 100 >= F.col("child_rows") * least_percent)
             .select(names[F.col("child")]["table"].alias("child_table"),
                     names[F.col("child")]["column"].alias("child_column"),
                     names[F.col("parent")]["table"].alias("parent_table"),
