@@ -58,6 +58,22 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.column_stack([own, before, after, np.ones(len(own))]), size, counts
 
 
+def chained(steps: np.ndarray, longest: int) -> np.ndarray:
+    """State after each step of a two-state chain; ``steps`` is 2 x 2 x lines.
+
+    Every matrix is multiplied with the one before it, then with the two before those, and so on,
+    so a text of ``longest`` lines takes the logarithm of that many rounds, all lines at once.
+    """
+    reach = 1
+    while reach < longest:
+        before, after = steps[:, :, :-reach], steps[:, :, reach:]
+        product = before[:, :1] * after[:1] + before[:, 1:] * after[1:]
+        steps = np.concatenate([steps[:, :, :reach], product / product.sum(axis=(0, 1))], axis=2)
+        reach *= 2
+    state = steps.sum(axis=0)
+    return (state / state.sum(axis=0)).T
+
+
 @dataclass
 class LineField:
     """Weights of a two-label chain: node weights favour good, ``stay`` equal neighbours."""
@@ -71,18 +87,14 @@ class LineField:
         node = np.column_stack([1 - good, good])
         move = np.exp(np.array([[self.stay, 0.0], [0.0, self.stay]]))
         first = np.cumsum(counts) - counts
-        order = np.argsort(-counts, kind="stable")
-        first, lengths = first[order], counts[order]
-        ahead, behind = node.copy(), np.ones_like(node)
-        active = np.searchsorted(-lengths, -np.arange(1, lengths.max(initial=0) + 1), side="right")
-        for t in range(1, len(active)):
-            at = first[:active[t]] + t
-            ahead[at] = (ahead[at - 1] @ move) * node[at]
-            ahead[at] /= ahead[at].sum(axis=1, keepdims=True)
-        for t in range(len(active) - 1, 0, -1):
-            at = first[:active[t]] + t
-            behind[at - 1] = (node[at] * behind[at]) @ move
-            behind[at - 1] /= behind[at - 1].sum(axis=1, keepdims=True)
+        # The first line of a text forgets what came before it, the last one what follows.
+        steps = move[:, :, None] * node.T
+        steps[:, :, first] = node[first].T
+        back = np.roll(steps, -1, axis=2)
+        back[:, :, first + counts - 1] = 1
+        longest = counts.max(initial=0)
+        ahead = chained(steps, longest)
+        behind = chained(back.transpose(1, 0, 2)[:, :, ::-1], longest)[::-1]
         both = ahead * behind
         inner = np.ones(len(node), bool)
         inner[first] = False
@@ -94,7 +106,11 @@ class LineField:
 
 def fit_lines(texts: list[str], labels: list[int], rounds: int = 120, ridge: float = 1e-5,
               max_stay: float = 2.0) -> LineField:
-    """Fit by gradient steps (Adam) on the conditional likelihood of the line labels."""
+    """Fit by gradient steps (Adam) on the conditional likelihood of the line labels.
+
+    All lines of a document are taught with one label, which alone would let the transition
+    weight grow without end; ``max_stay`` bounds it, so that a line can differ from its neighbours.
+    """
     field = LineField(np.zeros(FEATURES))
     if not texts:
         return field
