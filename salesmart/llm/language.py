@@ -69,8 +69,11 @@ class LanguageModel:
             self.used = end
         return np.fromiter(map(self.known.__getitem__, words), "i8", len(words))
 
-    def mixture(self, text: str, penalty: float = 3.0, rounds: int = 12) -> dict[str, float]:
-        """The languages of a text with their proportions; empty where it has no letter."""
+    def mixture(self, text: str, penalty: float = 3.0, settled: float = 1e-6) -> dict[str, float]:
+        """The languages of a text with their proportions; empty where it has no letter.
+
+        Proportions are refined until none of them changes by more than ``settled``.
+        """
         counts = Counter(text.lower().split())
         if not counts or not self.languages:
             return {}
@@ -84,9 +87,11 @@ class LanguageModel:
 
         def fitted(members: list[int]) -> tuple[float, np.ndarray]:
             part, share = chance[:, members], np.full(len(members), 1 / len(members))
-            for _ in range(rounds if len(members) > 1 else 0):
+            change = len(members) - 1.0  # a single language has nothing to share
+            while change > settled:
                 weight = part * share
-                share = (n / weight.sum(axis=1)) @ weight / n.sum()
+                before, share = share, (n / weight.sum(axis=1)) @ weight / n.sum()
+                change = np.abs(share - before).max()
             return float(n @ np.log(part @ share)), share
 
         chosen = [int((n @ scores).argmax())]
