@@ -37,10 +37,10 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words that a mix of all sources by cycling weights takes from each document."""
+    """Words that a mix of all sources by cycling weights takes from each document, and their shards."""
     mix = mix_sources(read(spark, source_dir, "documents").select("doc_id", "text", "source"))
     taken = F.aggregate("takes", F.lit(0).cast("long"), lambda total, t: total + t["words"])
-    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "takes")
 
 
 def count_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

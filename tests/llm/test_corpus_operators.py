@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from salesmart.llm.duplicates import duplicate_groups
-from salesmart.llm.mixing import mix_sources, mixed_documents, target_words
+from salesmart.llm.mixing import mix_sources, mixed_documents, split_quotas, target_words
 from salesmart.llm.neighbours import link_vectors
 from salesmart.llm.search import nearest_vectors
 from salesmart.llm.sharding import assign_shards
@@ -42,6 +42,13 @@ def test_mix_meets_targets_to_the_word(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_block_quotas_are_split_exactly():
+    quotas = [64, 1, 0, 190]
+    shards = split_quotas(quotas, 7, np.random.default_rng(1))
+    assert np.sum(shards, axis=0).tolist() == quotas and np.min(shards) >= 0
+    assert np.ptp(np.sum(shards, axis=1)) <= 2
+
+
 def test_mixed_documents_of_all_sources_lie_together(spark):
     docs = spark.range(0, 4000, 1, 4).select(  # stored source by source
         F.col("id").alias("doc_id"), F.lit("some words").alias("text"),

@@ -1,5 +1,6 @@
 """Tokenizers, language models and classifiers on texts made up for the tests."""
 
+import itertools
 import os
 import random
 import re
@@ -157,3 +158,28 @@ def test_quality_separates_unseen_documents(spark):
         docs_of(spark, [good(), bad(), None, ""]), labelled).orderBy("doc_id").collect()]
     assert scores[0] > 0.9 and scores[1] < 0.1 and scores[2] == scores[3]
     assert quality.fit_lines([], []).stay == 0
+
+
+def test_line_marginals_equal_the_sum_over_all_labellings():
+    rng = np.random.default_rng(3)
+    counts = np.array([1, 7, 2, 5])
+    features = rng.normal(size=(counts.sum(), 4)) * 2
+    field = quality.LineField(rng.normal(size=4), 1.3)
+    good, equal = field.marginals(features, counts)
+    evidence, at, pairs = features @ field.weights, 0, 0.0
+    for n in counts:
+        labellings = np.array(list(itertools.product((0, 1), repeat=n)))
+        same = (labellings[:, 1:] == labellings[:, :-1]).sum(axis=1)
+        chance = np.exp(labellings @ evidence[at:at + n] + field.stay * same)
+        chance /= chance.sum()
+        assert np.allclose(good[at:at + n], chance @ labellings)
+        pairs, at = pairs + chance @ same, at + n
+    assert np.isclose(equal, pairs)
+
+
+def test_texts_score_alike_alone_and_beside_a_text_of_very_many_lines():
+    field = quality.LineField(np.random.default_rng(5).normal(size=quality.FEATURES), 2.0)
+    texts = ["One line.", "two\nlines", "a\nB!\n" * 200_000, "", "x\n" * 50]
+    together = quality.text_scores(field, texts)
+    assert np.isfinite(together).all()
+    assert np.allclose(together, [quality.text_scores(field, [t])[0] for t in texts])
