@@ -21,7 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,6 +132,16 @@ def dependency_waves(tables: Sequence[TableRules]) -> list[list[TableRules]]:
     return waves
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Let tasks keep both status folders open, unless the session already chose a number.
+
+    Spark otherwise sorts the rows of every task by status first, which holds all of them in memory.
+    """
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(key)) < 2:
+        spark.conf.set(key, 2)
+
+
 def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     """Check, quarantine and publish the tables (given parents first) under one version.
 
@@ -147,6 +157,7 @@ def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     for rules in tables:
         check_columns(rules)
     spark = tables[0].staged.sparkSession
+    write_without_sorting(spark)
     version = store.next_version()
     published: dict[str, DataFrame] = {}
 

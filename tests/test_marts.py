@@ -4,6 +4,7 @@
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -82,3 +83,15 @@ def test_a_load_of_another_type_is_rejected_before_anything_is_written(spark, sm
     with pytest.raises(marts.ColumnTypeError, match="titles"):
         marts.build_mart(store, rules)
     assert store.latest_version() is None and not os.path.exists(store.table_path("employees", 0))
+
+
+def test_tasks_do_not_sort_rows_to_part_published_from_quarantined(spark, scratch_dir):
+    rows = spark.range(20).selectExpr("id as product_id", "if(id % 2 = 0, 'P', null) as name")
+    store = SnapshotStore(spark, os.path.join(scratch_dir, "parted"))
+    got = counts(marts.build_mart(store, [marts.TableRules("products", rows, "product_id long, name string",
+                                                           required=["name"])]))
+    assert got == {"products": (10, 10)}
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [plan for plan in plans if store.table_path("products", 0) in plan and "InsertInto" in plan]
+    assert writes and not any(re.search(r"\[status#\d+ ASC", plan) for plan in writes)
