@@ -70,7 +70,7 @@ def _key_part(df: DataFrame, c: str, text_keys: bool) -> Column:
 
 
 def check_rows(rules: TableRules, published: dict[str, DataFrame]) -> DataFrame:
-    """The staged rows with a ``reasons`` array naming every rule they break."""
+    """The staged rows with a ``reason`` text naming every rule they break; null if they break none."""
     df = rules.staged
     conds: list[tuple[Column, str]] = []
     for c in rules.required:
@@ -101,9 +101,9 @@ def check_rows(rules: TableRules, published: dict[str, DataFrame]) -> DataFrame:
         not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ref.columns])
         conds.append((not_null & F.col(f"_found{i}").isNull(), f"unknown {ref.parent}"))
         flags.append(f"_found{i}")
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in conds]),
-                       lambda x: x.isNotNull()) if conds else F.array().cast("array<string>")
-    return df.select(*rules.staged.columns, reasons.alias("reasons"))
+    # nulls are left out, so only broken rules are named
+    reason = F.concat_ws("; ", *[F.when(cond, F.lit(text)) for cond, text in conds])
+    return df.select(*rules.staged.columns, F.nullif(reason, F.lit("")).alias("reason"))
 
 
 PUBLISHED = "published"
@@ -162,12 +162,8 @@ def build_mart(store: SnapshotStore, tables: Sequence[TableRules]) -> DataFrame:
     published: dict[str, DataFrame] = {}
 
     def write_checked(rules: TableRules) -> DataFrame:
-        checked = check_rows(rules, published)
-        staged = checked.select(
-            *rules.staged.columns,
-            F.when(F.size("reasons") > 0, F.array_join("reasons", "; ")).alias("reason"),
-            F.when(F.size("reasons") == 0, F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED))
-            .alias("status"))
+        staged = check_rows(rules, published).withColumn(
+            "status", F.when(F.col("reason").isNull(), F.lit(PUBLISHED)).otherwise(F.lit(QUARANTINED)))
         path = store.table_path(rules.name, version)
         staged.write.mode("overwrite").partitionBy("status").parquet(path)
         written = spark.read.schema(staged.schema).parquet(path)

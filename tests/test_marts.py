@@ -95,3 +95,11 @@ def test_tasks_do_not_sort_rows_to_part_published_from_quarantined(spark, scratc
     plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
     writes = [plan for plan in plans if store.table_path("products", 0) in plan and "InsertInto" in plan]
     assert writes and not any(re.search(r"\[status#\d+ ASC", plan) for plan in writes)
+
+
+def test_rules_are_checked_in_compiled_code_and_all_named(spark):
+    rows = spark.createDataFrame([(1, "P", "C"), (2, None, "x" * 6), (3, "", None)], "id long, name string, code string")
+    checked = marts.check_rows(marts.TableRules("t", rows, "id long, name string, code string",
+                                                required=["name", "code"], widths={"code": 5}), {})
+    assert [r.reason for r in checked.orderBy("id").collect()] == [None, "missing name; code longer than 5", "missing code"]
+    assert "lambda" not in checked._jdf.queryExecution().executedPlan().toString()
