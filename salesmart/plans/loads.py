@@ -63,11 +63,16 @@ def load_order_lines(distinct_lines: DataFrame) -> DataFrame:
                         "unit_discount")
 
 
-def seller_lines(distinct_lines: DataFrame, offers: DataFrame) -> DataFrame:
-    """Seller-mart lines before numbering: lines whose (offer, product) pair is an offer row."""
+def with_offer_text(lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Lines whose (offer, product) pair is an offer row, with the offer's text."""
     offer_text = offers.select(F.col("offer_id").alias("special_offer_id"), "product_id",
                                F.col("description").alias("offer_description"))
-    return (distinct_lines.join(offer_text, ["special_offer_id", "product_id"])
+    return lines.join(offer_text, ["special_offer_id", "product_id"])
+
+
+def seller_lines(distinct_lines: DataFrame, offers: DataFrame) -> DataFrame:
+    """Seller-mart lines before numbering: lines whose (offer, product) pair is an offer row."""
+    return (with_offer_text(distinct_lines, offers)
             .select("order_id", "line_id", "product_id", "unit_price", "order_qty",
                     "unit_discount", "offer_description"))
 

@@ -6,8 +6,8 @@ order, line, sales and patch feeds are read as streams with an
 processed. Their state is kept in snapshot stores below one state folder:
 
 * current orders (latest row per order), merged per micro-batch
-* distinct lines, appended by a de-duplicating stream
-* distinct store sales, appended by a de-duplicating stream
+* distinct lines with their keys, and distinct store sales: each micro-batch is compared
+  with the stored rows, and only new ones are appended
 * title patches, as the latest value of each field, with the applied patch ids
 
 Mart line keys are appended for new lines only and continue above the
@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesmart.operators.patches import apply_overrides
 from salesmart.operators.snapshots import SnapshotStore
@@ -32,7 +33,10 @@ from salesmart.plans import loads, marts, tables
 from salesmart.plans.routines import TITLE_FIELDS
 from salesmart.sources import read_source
 from salesmart.streaming import jobs as streams
-from salesmart.streaming.feeds import feed_glob, read_feed, run_available, use_disk_state
+from salesmart.streaming.feeds import feed_glob, read_feed, run_available
+
+KEYED_LINE_COLUMNS = [*tables.LINE_COLUMNS, "special_offer_id"]
+SALE_COLUMNS = ["store_id", "ord_num", "title_id", "ord_date", "qty"]
 
 
 class MartState:
@@ -52,17 +56,34 @@ class MartState:
         return f"{self.root}/{name}"
 
 
-def _append_distinct(feed: DataFrame, keys: list[str], path: str, checkpoint: str) -> DataFrame:
-    use_disk_state(feed.sparkSession)
-    run_available(feed.dropDuplicates(keys).writeStream.format("parquet").outputMode("append"),
-                  checkpoint, path)
-    return feed.sparkSession.read.schema(feed.schema).parquet(path)
+def store_new_lines(store: SnapshotStore, feed: DataFrame, checkpoint: str) -> DataFrame:
+    """Key and store the lines of a feed that are not stored yet; return all stored lines.
+
+    The stored lines themselves tell which ones are known, so the stream keeps no state of its own.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(*KEYED_LINE_COLUMNS[1:]).dropDuplicates(["line_id"])
+        tables.append_lines_batch(store, lines, f"batch {batch_id}", KEYED_LINE_COLUMNS)
+
+    run_available(feed.writeStream.foreachBatch(step), checkpoint)
+    return _appended(store, "order_lines", feed.withColumn("line_key", F.lit(0).cast("long"))
+                     .select(*KEYED_LINE_COLUMNS).schema)
+
+
+def store_new_sales(store: SnapshotStore, feed: DataFrame, checkpoint: str) -> DataFrame:
+    """Store the sales of a feed that are not stored yet; return all stored sales."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        sales, known = batch.select(*SALE_COLUMNS), store.read_appended("book_sales")
+        store.append("book_sales", sales.distinct() if known is None else sales.subtract(known),
+                     store.next_version(), note=f"batch {batch_id}")
+
+    run_available(feed.writeStream.foreachBatch(step), checkpoint)
+    return _appended(store, "book_sales", feed.select(*SALE_COLUMNS).schema)
 
 
-def _keyed_lines(store: SnapshotStore, lines: DataFrame, run_name: str) -> DataFrame:
-    """Give new lines keys above the largest stored key; return all keyed lines."""
-    tables.append_lines_batch(store, lines, run_name)
-    return store.read_appended("order_lines")
+def _appended(store: SnapshotStore, table: str, schema: StructType) -> DataFrame:
+    rows = store.read_appended(table)
+    return store.spark.createDataFrame([], schema) if rows is None else rows
 
 
 def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
@@ -84,11 +105,10 @@ def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
             streams.stream_current_orders, feed("order_headers"),
             tables.current_orders_table(spark, state.path("current_orders")),
             state.checkpoint("order_headers"))
-        lines_run = pool.submit(_append_distinct, feed("order_lines"), ["line_id"],
-                                state.path("distinct_lines"), state.checkpoint("order_lines"))
-        sales_run = pool.submit(_append_distinct, feed("book_sales"),
-                                ["store_id", "ord_num", "title_id", "ord_date", "qty"],
-                                state.path("distinct_sales"), state.checkpoint("book_sales"))
+        lines_run = pool.submit(store_new_lines, state.store("keyed_lines"), feed("order_lines"),
+                                state.checkpoint("keyed_lines"))
+        sales_run = pool.submit(store_new_sales, state.store("sales"), feed("book_sales"),
+                                state.checkpoint("sales"))
         patches_run = pool.submit(streams.stream_title_patches, feed("title_patches"), titles,
                                   state.store("titles"), state.checkpoint("patches"))
         orders, lines = orders_run.result(), lines_run.result()
@@ -105,17 +125,18 @@ def refresh_marts(spark: SparkSession, source_dir: str, state_root: str,
     people, products, classes, offers = src("people"), src("products"), \
         src("product_classes"), src("offers")
 
-    territory_lines = _keyed_lines(state.store("territory_line_keys"), lines, run_name)
     territory = marts.territory_rules(
         loads.load_products_category(products, classes),
         loads.load_orders_territory(orders, people),
-        territory_lines.select("line_key", "order_id", "product_id", "unit_price", "order_qty",
-                               "unit_discount"))
-    offer_lines = loads.seller_lines(lines, offers)
-    seller_keys = _keyed_lines(state.store("seller_line_keys"), offer_lines.drop(
-        "offer_description"), run_name)
-    seller_lines = seller_keys.join(offer_lines.select("line_id", "offer_description"),
-                                    "line_id").select(
+        lines.select("line_key", "order_id", "product_id", "unit_price", "order_qty",
+                     "unit_discount"))
+    # offers may come after their lines, so all lines are matched again; the stored lines keep
+    # the offer's id, and its text is looked up as it is now
+    seller_store = state.store("keyed_offer_lines")
+    with_id = lines.where(F.col("line_id").isNotNull()).drop("line_key")
+    tables.append_lines_batch(seller_store, loads.with_offer_text(with_id, offers), run_name,
+                              KEYED_LINE_COLUMNS)
+    seller_lines = loads.with_offer_text(seller_store.read_appended("order_lines"), offers).select(
         "order_id", "product_id", "unit_price", "order_qty", "unit_discount",
         "offer_description", "line_key")
     seller = marts.seller_rules(

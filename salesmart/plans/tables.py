@@ -102,12 +102,13 @@ LINE_COLUMNS = ["line_key", "line_id", "order_id", "product_id", "unit_price", "
                 "unit_discount"]
 
 
-def append_lines_batch(store: SnapshotStore, lines: DataFrame, batch_name: str) -> None:
+def append_lines_batch(store: SnapshotStore, lines: DataFrame, batch_name: str,
+                       columns: Sequence[str] = LINE_COLUMNS) -> None:
     """Append a batch of distinct lines with keys continuing above the largest stored key.
 
     The batch is numbered in order of (order_id, line_id). Stored rows are never
     rewritten, and lines already stored are not added again, so a batch may be
-    repeated after a stop, with or without further lines.
+    repeated after a stop, with or without further lines. ``columns`` are stored, line_key first.
     """
     stored = store.read_appended("order_lines")
     batch = lines
@@ -116,9 +117,9 @@ def append_lines_batch(store: SnapshotStore, lines: DataFrame, batch_name: str)
         batch = batch.join(stored.select("line_id"), "line_id", "left_anti")
         top = stored.agg(F.max("line_key")).first()[0]
         start = 1 if top is None else int(top) + 1
-    keyed = with_dense_keys(batch.select(*LINE_COLUMNS[1:]), ["order_id", "line_id"],
+    keyed = with_dense_keys(batch.select(*columns[1:]), ["order_id", "line_id"],
                             "line_key", start=start)
-    store.append("order_lines", keyed.select(*LINE_COLUMNS), store.next_version(),
+    store.append("order_lines", keyed.select(*columns), store.next_version(),
                  note=batch_name)
 
 
